@@ -41,4 +41,5 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder so a lost executor recomputes from there."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcast import HORIZON
+from revcast.operators.evaluation import STANDIN_CTE
+from revcast.operators.reports import DAILY_REPORT_CTE
 
 DEFAULT_DRIVER = "historical lags"
 """Driver named in summaries when no model is given."""
@@ -234,3 +236,74 @@ def forecast_audit_name(ts: Column) -> Column:
 
 def backtest_audit_name(ts: Column) -> Column:
     return F.concat(F.lit("rmse used RFR after splits "), run_stamp(ts), F.lit(".json"))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+FORECAST_METRICS_SQL = STANDIN_CTE + r"""
+SELECT date, list_sum(predictions) AS total, list_sum(predictions) / 90.0 AS daily_mean,
+       list_avg(predictions[1:30]) AS first30_mean, list_avg(predictions[61:90]) AS last30_mean
+FROM standin
+"""
+
+PEAK_DAY_SQL = STANDIN_CTE + r"""
+SELECT date, CAST(list_position(predictions, list_max(predictions)) AS INTEGER) AS peak_day,
+       list_max(predictions) AS peak_value
+FROM standin
+"""
+
+_GROWTH = ("((list_avg(predictions[61:90]) - list_avg(predictions[1:30])) "
+           "/ (list_avg(predictions[1:30]) + 0.000001) * 100)")
+
+TREND_CTE = STANDIN_CTE + f""", trended AS (
+  SELECT *, {_GROWTH} AS growth_pct FROM standin), labelled AS (
+  SELECT *, CASE WHEN growth_pct > 5 THEN 'upward' WHEN growth_pct < -5 THEN 'downward' ELSE 'flat' END AS trend,
+         CASE WHEN growth_pct > 5 THEN 'an upward trajectory (' || printf('%+.1f', growth_pct) || '%)'
+              WHEN growth_pct < -5 THEN 'a downward trajectory (' || printf('%.1f', growth_pct) || '%)'
+              ELSE 'a steady, flat trajectory' END AS trend_label
+  FROM trended)
+"""
+
+TREND_CLASSIFICATION_SQL = TREND_CTE + "SELECT date, growth_pct, trend, trend_label FROM labelled"
+
+FORECAST_LONG_SQL = STANDIN_CTE + r"""
+SELECT date, CAST(s AS INTEGER) AS step, 'Day ' || s AS label, predictions[s] AS value
+FROM standin, range(1, 91) t(s)
+"""
+
+SUMMARY_FIELDS_CTE = TREND_CTE + r""", fields AS (
+  SELECT date, round(list_sum(predictions), 2) AS total_volume,
+         round(list_avg(predictions), 2) AS avg_daily,
+         CAST(list_position(predictions, list_max(predictions)) AS INTEGER) AS peak_day,
+         round(list_max(predictions), 2) AS peak_val, trend_label, 'historical lags' AS top_driver,
+         coalesce(CAST(month AS VARCHAR), 'N/A') AS month, coalesce(CAST(quarter AS VARCHAR), 'N/A') AS quarter
+  FROM labelled)
+"""
+
+SUMMARY_FIELDS_SQL = SUMMARY_FIELDS_CTE + "SELECT * FROM fields"
+
+
+def _money_sql(x: str) -> str:
+    text = f"format('{{:,}}', round({x}, 2))"
+    return f"CASE WHEN contains({text}, '.') THEN {text} ELSE {text} || '.0' END"
+
+
+MONEY_TEXT_SQL = DAILY_REPORT_CTE + r"""
+SELECT date, total_value AS amount, """ + _money_sql("total_value") + r""" AS summary_text,
+       format('{:,.2f}', total_value) AS headline_text
+FROM daily
+"""
+
+EXECUTIVE_SUMMARY_SQL = SUMMARY_FIELDS_CTE + r"""
+SELECT date, 'Over the next 90 days, projected revenue total is $' || """ + _money_sql("total_volume") + r"""
+  || ' with a daily average of $' || """ + _money_sql("avg_daily") + r""" || ' following ' || trend_label
+  || '. Peak demand is expected on Day ' || peak_day || ' at $' || """ + _money_sql("peak_val") + r""" || '.'
+  AS executive_summary
+FROM fields
+"""
+
+RUN_STAMP_SQL = r"""
+SELECT request_id, strftime(submitted_at, '%Y%m%d_%H%M%S') AS stamp,
+       'forecast_output_' || strftime(submitted_at, '%Y%m%d_%H%M%S') || '.json' AS audit_name
+FROM scenarios
+"""

@@ -157,3 +157,64 @@ def report_lines(invoice_lines: DataFrame) -> DataFrame:
     )
     dated = with_sale_date(unify_aliases(lines))
     return dated.where(F.col("date_status") != "impossible").drop("date_status")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+def _canonical_select(source: str) -> str:
+    return f"""
+  SELECT source_path, row_in_file, country, customer_id, invoice,
+         coalesce(CASE WHEN NOT isnan(price) THEN price END,
+                  CASE WHEN NOT isnan(total_price) THEN total_price END) AS price,
+         coalesce(stream_id, streamid) AS stream_id,
+         coalesce(times_viewed, timesviewed) AS times_viewed,
+         year, month, day, try(make_date(year, month, day)) AS date,
+         year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+           AND try(make_date(year, month, day)) IS NULL AS impossible
+  FROM {source}"""
+
+
+REPORT_LINES_CTE = r"""
+WITH raw_lines AS (
+  SELECT * FROM invoice_lines
+  WHERE regexp_matches(source_path, '^incoming/[^/]+\.(json|csv)$')
+  QUALIFY row_number() OVER (PARTITION BY source_path, row_in_file) = 1
+), dated AS (""" + _canonical_select("raw_lines") + r"""
+), lines AS (SELECT * FROM dated WHERE NOT impossible)
+"""
+"""The lines every revenue report counts, as a DuckDB CTE named ``lines``."""
+
+UNIFY_ALIASES_SQL = r"""
+SELECT source_path, row_in_file, landed_at, country, customer_id, invoice,
+       coalesce(CASE WHEN NOT isnan(price) THEN price END,
+                CASE WHEN NOT isnan(total_price) THEN total_price END) AS price,
+       coalesce(stream_id, streamid) AS stream_id,
+       coalesce(times_viewed, timesviewed) AS times_viewed, year, month, day
+FROM invoice_lines
+"""
+
+SALE_DATE_VALIDATION_SQL = r"""
+SELECT source_path, row_in_file, year, month, day, try(make_date(year, month, day)) AS date,
+       CASE WHEN year IS NULL OR month IS NULL OR day IS NULL THEN 'missing'
+            WHEN try(make_date(year, month, day)) IS NULL THEN 'impossible' ELSE 'ok' END AS status
+FROM invoice_lines
+QUALIFY row_number() OVER (PARTITION BY source_path, row_in_file) = 1
+"""
+
+INGEST_TRANSACTIONS_SQL = r"""
+WITH consolidated AS (
+  SELECT l.* FROM invoice_lines l
+  WHERE l.source_path IN (
+      SELECT path FROM feed_files
+      WHERE regexp_matches(path, '^incoming/[^/]+\.(json|csv)$') AND fetch_status = 200)
+  QUALIFY row_number() OVER (PARTITION BY l.source_path, l.row_in_file) = 1
+), dated AS (""" + _canonical_select("consolidated") + r"""
+)
+SELECT source_path, row_in_file, country, customer_id, invoice, price, stream_id, times_viewed,
+       year, month, day, date
+FROM dated WHERE NOT impossible
+"""
+
+INGEST_SHAPE_SQL = (
+    "SELECT count(*) AS row_count, 12 AS column_count FROM (" + INGEST_TRANSACTIONS_SQL + ")"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast import HORIZON
+from revcast.operators.features import MATRIX_CTE
 
 
 def naive_repeat_forecast(daily: DataFrame, matrix: DataFrame, horizon: int = HORIZON,
@@ -92,3 +93,49 @@ def fold_summary(fold_scores: DataFrame, score: str = "rmse") -> DataFrame:
                                     F.col(score).alias("score")))
         ).alias("scores"),
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+STANDIN_CTE = MATRIX_CTE + r""", history AS (
+  SELECT date, coalesce(list(greatest(total_value, 0.0)) OVER (ORDER BY date ROWS BETWEEN 90 PRECEDING
+                                                               AND 1 PRECEDING), []) AS predictions
+  FROM daily), standin AS (
+  SELECT m.date, m.month, m.quarter, h.predictions, m.targets AS actuals, m.raw_targets
+  FROM matrix m JOIN history h USING (date))
+"""
+"""Repeat-the-last-90 forecast per training origin (CTE ``standin``)."""
+
+
+def _fold_rule(k: int) -> str:
+    return f""", idx AS (
+  SELECT *, row_number() OVER (ORDER BY date) - 1 AS i, count(*) OVER () AS n FROM standin
+), tests AS (
+  SELECT CAST(f.fold AS INTEGER) AS fold, idx.* FROM idx, (SELECT range AS fold FROM range(1, {k + 1})) f
+  WHERE i >= n - ({k} - f.fold + 1) * (n // {k + 1}) AND i < n - ({k} - f.fold) * (n // {k + 1})
+), steps AS (
+  SELECT fold, date, s AS step, predictions[s] AS p, actuals[s] AS a, raw_targets[s] AS r
+  FROM tests, range(1, 91) t(s))
+"""
+
+
+MULTI_OUTPUT_RMSE_SQL = STANDIN_CTE + _fold_rule(20) + r"""
+SELECT fold, max(rows) AS test_rows, avg(step_rmse) AS rmse FROM (
+  SELECT fold, step, count(*) AS rows, sqrt(avg((p - a) * (p - a))) AS step_rmse
+  FROM steps GROUP BY fold, step) GROUP BY fold
+"""
+
+MULTI_OUTPUT_MAE_SQL = STANDIN_CTE + _fold_rule(10) + r"""
+SELECT fold, count(DISTINCT date) AS test_rows, avg(abs(p - r)) AS mae FROM steps GROUP BY fold
+"""
+
+FOLD_SUMMARY_SQL = r"""
+SELECT CAST(count(*) AS INTEGER) AS folds, avg(rmse) AS avg_rmse,
+       list({'fold': fold, 'score': rmse} ORDER BY fold) AS scores
+FROM (""" + MULTI_OUTPUT_RMSE_SQL + ")"
+
+INVERT_PREDICTIONS_SQL = STANDIN_CTE + r"""
+SELECT date, list_transform(predictions, lambda v: greatest(exp(ln(1 + v)) - 1, 0.0)) AS serving,
+       list_transform(predictions, lambda v: exp(ln(1 + v)) - 1) AS backtest
+FROM standin
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast import HORIZON
+from revcast.operators.reports import DAILY_REPORT_CTE
 
 WINDOW_ROWS = 30
 """Rows in the rolling mean and standard deviation."""
@@ -92,3 +93,45 @@ def log_targets(matrix: DataFrame) -> DataFrame:
         "date",
         F.transform("targets", lambda y: F.log1p(F.greatest(y, F.lit(0.0)))).alias("log_targets"),
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+
+FEATURES_CTE = DAILY_REPORT_CTE + r""", featured AS (
+  SELECT date, total_value,
+         avg(total_value) OVER w30 AS rolling_mn_1Mon,
+         stddev_samp(total_value) OVER w30 AS rolling_std_1Mon,
+         lag(total_value, 30) OVER w AS lag_30, lag(total_value, 60) OVER w AS lag_60,
+         lag(total_value, 90) OVER w AS lag_90,
+         CAST(month(date) AS INTEGER) AS month, CAST(quarter(date) AS INTEGER) AS quarter,
+         coalesce(list(total_value) OVER (ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 90 FOLLOWING),
+                  []) AS targets,
+         row_number() OVER w AS pos, count(*) OVER () AS n
+  FROM daily
+  WINDOW w AS (ORDER BY date), w30 AS (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+"""
+"""Daily report with features, raw lead targets, position and length (CTE ``featured``)."""
+
+DAILY_FEATURES_SQL = FEATURES_CTE + r"""
+SELECT date, total_value, rolling_mn_1Mon, rolling_std_1Mon, lag_30, lag_60, lag_90, month, quarter
+FROM featured
+"""
+
+LEAD_TARGETS_SQL = FEATURES_CTE + "SELECT date, targets FROM featured"
+
+MATRIX_CTE = FEATURES_CTE + r""", matrix AS (
+  SELECT date, rolling_mn_1Mon, rolling_std_1Mon, lag_30, lag_60, lag_90, month, quarter,
+         list_transform(targets, lambda y: greatest(y, 0.0)) AS targets, targets AS raw_targets
+  FROM featured WHERE pos >= 91 AND pos <= n - 90)
+"""
+"""Training matrix (floored ``targets`` and unfloored ``raw_targets``) as CTE ``matrix``."""
+
+TRAINING_MATRIX_SQL = MATRIX_CTE + r"""
+SELECT date, rolling_mn_1Mon, rolling_std_1Mon, lag_30, lag_60, lag_90, month, quarter, targets
+FROM matrix
+"""
+
+LOG_TARGETS_SQL = MATRIX_CTE + r"""
+SELECT date, list_transform(targets, lambda y: ln(1 + greatest(y, 0.0))) AS log_targets FROM matrix
+"""

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcast.operators.features import MATRIX_CTE
+
 
 def _indexed(dates: DataFrame) -> DataFrame:
     """Index distinct dates 0..n-1 in order and attach ``n``."""
@@ -70,3 +72,25 @@ def shared_date_folds(matrix: DataFrame, keys: tuple[str, ...] = ("country",), k
     dates = matrix.select("date").distinct()
     roles = _roles(_indexed(dates), k, gap)
     return roles.join(matrix.select(*keys, "date"), "date").select("fold", *keys, "date", "role")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+
+
+def folds_sql(k: int, gap: int) -> str:
+    """Fold membership of the training matrix in DuckDB SQL (CTE ``folds``)."""
+    return MATRIX_CTE + f""", indexed AS (
+  SELECT date, row_number() OVER (ORDER BY date) - 1 AS i, count(*) OVER () AS n FROM matrix
+), folds AS (
+  SELECT CAST(f.fold AS INTEGER) AS fold, date,
+         CASE WHEN i >= n - ({k} - f.fold + 1) * (n // {k + 1}) AND i < n - ({k} - f.fold) * (n // {k + 1})
+              THEN 'test'
+              WHEN i < n - ({k} - f.fold + 1) * (n // {k + 1}) - {gap} THEN 'train' END AS role
+  FROM indexed, (SELECT range AS fold FROM range(1, {k + 1})) f)
+"""
+
+
+TIME_SERIES_FOLDS_SQL = folds_sql(20, 0) + "SELECT * FROM folds WHERE role IS NOT NULL"
+
+GAPPED_TIME_SERIES_FOLDS_SQL = folds_sql(20, 90) + "SELECT * FROM folds WHERE role IS NOT NULL"

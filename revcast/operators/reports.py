@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcast.operators.canonical import report_lines
+from revcast.operators.canonical import REPORT_LINES_CTE, report_lines
 
 
 def _revenue(col: str = "price"):
@@ -159,3 +159,68 @@ def write_report(report: DataFrame, path: str, *order) -> None:
     small; the sort keeps the file in report order.
     """
     report.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+DAILY_REPORT_CTE = REPORT_LINES_CTE + r""", daily AS (
+  SELECT date, coalesce(sum(price), 0) AS total_value, count(price) AS transaction_count,
+         count(DISTINCT country) AS country_count, count(invoice) AS invoices_count,
+         coalesce(sum(times_viewed), 0) AS times_viewed
+  FROM lines WHERE date IS NOT NULL GROUP BY date)
+"""
+"""Report lines plus the daily report as a CTE named ``daily``."""
+
+DAILY_REVENUE_SQL = DAILY_REPORT_CTE + "SELECT * FROM daily"
+
+COUNTRY_REVENUE_SQL = REPORT_LINES_CTE + r"""
+SELECT country, coalesce(sum(price), 0) AS total_value, count(price) AS transaction_count,
+       count(invoice) AS invoices_count,
+       CAST(row_number() OVER (ORDER BY coalesce(sum(price), 0) DESC, country) AS INTEGER) AS rank
+FROM lines WHERE country IS NOT NULL GROUP BY country
+"""
+
+TOP_COUNTRIES_SQL = "SELECT * FROM (" + COUNTRY_REVENUE_SQL + ") WHERE rank <= 10"
+
+SEASONAL_REVENUE_SQL = REPORT_LINES_CTE + r"""
+SELECT month, coalesce(sum(price), 0) AS total_revenue, count(invoice) AS transaction_count,
+       count(DISTINCT country) AS countries_count
+FROM lines WHERE month IS NOT NULL GROUP BY month
+"""
+
+MONTHLY_REPORT_CTE = REPORT_LINES_CTE + r""", monthly AS (
+  SELECT date_trunc('month', date) AS month_year, coalesce(sum(price), 0) AS total_revenue,
+         count(invoice) AS transaction_count
+  FROM lines WHERE date IS NOT NULL GROUP BY 1), monthly_report AS (
+  SELECT CAST(month_year AS DATE) AS month_year, strftime(month_year, '%Y-%m') AS month_year_str,
+         total_revenue, transaction_count,
+         avg(total_revenue) OVER (ORDER BY month_year ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+           AS revenue_by_3monthes,
+         lag(total_revenue) OVER (ORDER BY month_year) AS baseline_pred
+  FROM monthly)
+"""
+
+MONTHLY_REVENUE_SQL = MONTHLY_REPORT_CTE + "SELECT * FROM monthly_report"
+
+NAIVE_BASELINE_MAE_SQL = MONTHLY_REPORT_CTE + r"""
+SELECT count(*) AS months, avg(abs(total_revenue - baseline_pred)) AS mae
+FROM monthly_report WHERE baseline_pred IS NOT NULL
+"""
+
+DATE_SPAN_SQL = REPORT_LINES_CTE + r"""
+SELECT min(date) AS first_date, max(date) AS last_date,
+       CAST(date_diff('day', min(date), max(date)) + 1 AS INTEGER) AS span_days
+FROM lines
+"""
+
+DAILY_VIEWS_SQL = DAILY_REPORT_CTE + r"""
+SELECT date, times_viewed AS total_views, total_value AS total_revenue, transaction_count FROM daily
+"""
+
+FIRST_DAYS_SQL = DAILY_REPORT_CTE + "SELECT * FROM daily ORDER BY date LIMIT 10"
+
+COUNTRY_DAILY_REVENUE_SQL = REPORT_LINES_CTE + r"""
+SELECT country, date, coalesce(sum(price), 0) AS total_value, count(price) AS transaction_count,
+       count(invoice) AS invoices_count, coalesce(sum(times_viewed), 0) AS times_viewed
+FROM lines WHERE country IS NOT NULL AND date IS NOT NULL GROUP BY country, date
+"""

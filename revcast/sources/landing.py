@@ -131,3 +131,44 @@ def read_feed_files(spark: SparkSession, groups: list[tuple[str, list[str]]]) ->
     if not frames:
         raise ValueError("no files to read")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+SCAN_FILE_SET_SQL = r"""
+SELECT path, substr(path, 10) AS file_name, regexp_extract(path, '\.(json|csv)$', 1) AS format,
+       fetch_status, landed_at
+FROM feed_files
+WHERE regexp_matches(path, '^incoming/[^/]+\.(json|csv)$')
+"""
+
+FAILED_FETCH_REPORT_SQL = r"""
+SELECT path, fetch_status, landed_at
+FROM feed_files
+WHERE regexp_matches(path, '^incoming/[^/]+\.(json|csv)$') AND fetch_status IS DISTINCT FROM 200
+"""
+
+HEADER_GROUPS_SQL = r"""
+WITH files AS (
+  SELECT path, list_sort(list_distinct(fields)) AS field_set
+  FROM feed_files
+  WHERE regexp_matches(path, '^incoming/[^/]+\.(json|csv)$') AND fetch_status = 200 AND fields IS NOT NULL
+)
+SELECT field_set, count(*) AS files, list_sort(list(path)) AS paths,
+       list_contains(field_set, 'total_price') OR list_contains(field_set, 'StreamID')
+         OR list_contains(field_set, 'TimesViewed') AS has_alias,
+       (list_contains(field_set, 'price') AND list_contains(field_set, 'total_price'))
+         OR (list_contains(field_set, 'stream_id') AND list_contains(field_set, 'StreamID'))
+         OR (list_contains(field_set, 'times_viewed') AND list_contains(field_set, 'TimesViewed')) AS has_both
+FROM files
+GROUP BY field_set
+"""
+
+CONSOLIDATED_LINES_SQL = r"""
+SELECT l.*
+FROM invoice_lines l
+WHERE l.source_path IN (
+    SELECT path FROM feed_files
+    WHERE regexp_matches(path, '^incoming/[^/]+\.(json|csv)$') AND fetch_status = 200)
+QUALIFY row_number() OVER (PARTITION BY l.source_path, l.row_in_file) = 1
+"""

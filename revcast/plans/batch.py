@@ -204,6 +204,12 @@ def forecast_long(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_long(naive_forecasts(spark, folder))
 
 
+def forecast_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The display table of each forecast: one column per step, ``Day 1`` first."""
+    wide = fc.forecast_wide(fc.forecast_long(naive_forecasts(spark, folder)))
+    return wide.select("date", *[F.col(str(h)).alias(f"Day {h}") for h in range(1, 91)])
+
+
 def summary_fields(spark: SparkSession, folder: str) -> DataFrame:
     return fc.summary_fields(naive_forecasts(spark, folder))
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revcast.sources.landing import LINE_COLUMNS, is_data_file
+from revcast.sources.landing import is_data_file
 
 CANONICAL_COLUMNS = (
     "source_path", "row_in_file", "country", "customer_id", "invoice", "price",
@@ -16,6 +16,13 @@ CANONICAL_COLUMNS = (
 """Columns of the canonical transaction table, in order."""
 
 
+REPORT_COLUMNS = (
+    "source_path", "row_in_file", "country", "invoice", "price", "total_price", "times_viewed",
+    "timesviewed", "year", "month", "day",
+)
+"""Raw line columns the revenue reports read."""
+
+
 def missing_nan(c: Column) -> Column:
     """A double column with NaN turned into null."""
     return F.when(~F.isnan(c), c)
@@ -61,7 +68,7 @@ def sale_date_validation(invoice_lines: DataFrame) -> DataFrame:
     status = date_status(y, m, d)
     return (
         invoice_lines.select("source_path", "row_in_file", "year", "month", "day")
-        .dropDuplicates(["source_path", "row_in_file"])
+        .distinct()
         .select(
             "source_path", "row_in_file", "year", "month", "day",
             F.when(status == "ok", sale_date(y, m, d)).alias("date"),
@@ -149,13 +156,24 @@ def report_lines(invoice_lines: DataFrame) -> DataFrame:
     (source_path, row_in_file) once, aliases merged, with their sale date; lines
     whose parts form no calendar date are left out, lines with a missing part
     keep a null date.  Fetch status is not consulted.
+
+    Rows equal in (source_path, row_in_file) are whole-row copies, so the copies
+    are removed with ``distinct`` over the columns the reports read: a hash
+    aggregate that also drops copies map-side, keyed on the near-unique line
+    identity, so no hot file or date lands in one task.
     """
     lines = (
         invoice_lines.where(is_data_file(F.col("source_path")))
-        .select(*LINE_COLUMNS)
-        .dropDuplicates(["source_path", "row_in_file"])
+        .select(*REPORT_COLUMNS)
+        .distinct()
+    )
+    merged = lines.select(
+        "source_path", "row_in_file", "country", "invoice",
+        merged_price(F.col("price"), F.col("total_price")).alias("price"),
+        F.coalesce("times_viewed", "timesviewed").alias("times_viewed"),
+        "year", "month", "day",
     )
-    dated = with_sale_date(unify_aliases(lines))
+    dated = with_sale_date(merged)
     return dated.where(F.col("date_status") != "impossible").drop("date_status")
 
 

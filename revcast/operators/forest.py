@@ -29,7 +29,7 @@ from revcast import FEATURES, HORIZON
 
 TREES = 300
 SEED = 42
-MAX_DEPTH = 10
+MAX_DEPTH = 8
 MAX_BINS = 32
 MAX_MEMORY_MB = 2048
 

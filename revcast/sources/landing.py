@@ -91,18 +91,15 @@ def consolidate_feed_files(feed_files: DataFrame, invoice_lines: DataFrame) -> D
     """One row per line of a fetched data file, each (source_path, row_in_file) once.
 
     Lines are taken as stored: both spellings of aliased fields, nothing cast or
-    cleaned.  Copies left by a re-read after a stopped load are dropped; lines of
+    cleaned.  Copies left by a re-read after a stopped load are whole-row copies
+    and are dropped with ``distinct`` (a hash aggregate); lines of
     files that are not selected (failed fetch, archive, tmp, other suffixes) are
     left out.  The selected-file list is joined on ``source_path``; it is one row
     per listed file, so the join is planned by size at run time.
     """
     selected = fetched_files(feed_files).select(F.col("path").alias("source_path"))
     lines = invoice_lines.where(is_data_file(F.col("source_path")))
-    return (
-        lines.join(selected, "source_path", "left_semi")
-        .dropDuplicates(["source_path", "row_in_file"])
-        .select(*LINE_COLUMNS)
-    )
+    return lines.join(selected, "source_path", "left_semi").select(*LINE_COLUMNS).distinct()
 
 
 def write_consolidated(lines: DataFrame, path: str) -> None:

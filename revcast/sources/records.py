@@ -42,10 +42,11 @@ def _integral(c: Column, to: str) -> Column:
 def parse_landing_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse landing records; returns ``(lines, rejects)``.
 
-    Each (source_path, record_no) is taken once.  ``rejects`` holds
+    Each (source_path, record_no) is taken once; rows equal in those columns are
+    whole-row copies, so ``distinct`` removes them with a hash aggregate.  ``rejects`` holds
     source_path, record_no and the reason (``not_object`` or ``impossible_date``).
     """
-    once = records.dropDuplicates(["source_path", "record_no"])
+    once = records.select("source_path", "record_no", "payload").distinct()
     text = F.trim(F.col("payload"))
     keys = [f"k{i}" for i in range(len(PAYLOAD_KEYS))]
     parsed = once.select(

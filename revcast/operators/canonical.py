@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revcast.sources.landing import is_data_file
+from revcast.sources.landing import CONSOLIDATED_LINES_SQL, LINE_COLUMNS, is_data_file
 
 CANONICAL_COLUMNS = (
     "source_path", "row_in_file", "country", "customer_id", "invoice", "price",
@@ -236,3 +236,17 @@ FROM dated WHERE NOT impossible
 INGEST_SHAPE_SQL = (
     "SELECT count(*) AS row_count, 12 AS column_count FROM (" + INGEST_TRANSACTIONS_SQL + ")"
 )
+
+
+_DOUBLE_COLUMNS = ("price", "total_price")
+
+
+def _profile_value(name: str) -> str:
+    return f"CASE WHEN NOT isnan({name}) THEN {name} END" if name in _DOUBLE_COLUMNS else name
+
+
+COLUMN_PROFILE_SQL = "WITH consolidated AS (" + CONSOLIDATED_LINES_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({_profile_value(c)}) AS nulls, "
+    f"count(DISTINCT {_profile_value(c)}) AS distinct_values FROM consolidated"
+    for c in LINE_COLUMNS
+)

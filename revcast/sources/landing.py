@@ -107,21 +107,30 @@ def write_consolidated(lines: DataFrame, path: str) -> None:
     lines.write.mode("overwrite").parquet(path)
 
 
-def read_feed_files(spark: SparkSession, groups: list[tuple[str, list[str]]]) -> DataFrame:
+def read_feed_files(spark: SparkSession, groups: list[tuple[str, list[str]]],
+                    json_documents: bool = True) -> DataFrame:
     """Read raw landing files group by group and align them by field name.
 
     ``groups`` holds (format, paths) pairs whose files share one field set.  Each
     group is read with one reader call, every field as text, so a drifting header
     never shifts values between columns; the groups are then unioned by name and
     a field missing from a group is null there.  The file each line came from is
-    kept in ``source_path``.
+    kept in ``source_path``.  With ``json_documents`` a JSON file is one document
+    holding an array of records (``multiLine``); otherwise one record per line.
+    A file that cannot be read is skipped (``ignoreCorruptFiles``) rather than
+    failing the whole read.
     """
     frames = []
     for fmt, paths in groups:
         if fmt == "csv":
             df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
         elif fmt == "json":
-            df = spark.read.option("primitivesAsString", True).json(paths)
+            df = (
+                spark.read.option("primitivesAsString", True)
+                .option("multiLine", json_documents)
+                .option("ignoreCorruptFiles", True)
+                .json(paths)
+            )
         else:
             raise ValueError(f"unknown format {fmt!r}")
         frames.append(df.withColumn("source_path", F.col("_metadata.file_path")))

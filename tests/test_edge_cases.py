@@ -321,6 +321,19 @@ def test_read_feed_files_aligns_by_name(spark, tmp_path):
     assert got["13"].country == "Spain" and got["13"].total_price == "2.5"
 
 
+def test_read_feed_files_json_documents_and_csv_align(spark, tmp_path):
+    # Small files made up for the test: a JSON array document and a CSV with alias headers.
+    j = tmp_path / "a.json"
+    j.write_text('[{"invoice": "1", "price": 2.5, "StreamID": "S"}, {"invoice": "2", "times_viewed": 3}]')
+    c = tmp_path / "b.csv"
+    c.write_text("TimesViewed,invoice,total_price\n4,3,1.25\n")
+    df = landing.read_feed_files(spark, [("json", [str(j)]), ("csv", [str(c)])])
+    got = {r.invoice: r for r in df.collect()}
+    assert set(got) == {"1", "2", "3"}
+    assert got["1"].StreamID == "S" and got["2"].times_viewed == "3" and got["3"].TimesViewed == "4"
+    assert got["3"].source_path.endswith("b.csv")
+
+
 def test_log_targets_and_inversion(spark):
     m = spark.createDataFrame([(dt.date(2020, 1, 1), [0.0, 1.0, math.e - 1])], "date date, targets array<double>")
     lt = features.log_targets(m).first().log_targets

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,32 +32,73 @@ SEED = 42
 MAX_DEPTH = 8
 MAX_BINS = 32
 MAX_MEMORY_MB = 2048
+BROADCAST_LEAF_BYTES = 256 << 20
+"""Largest leaf table (estimated bytes) that scoring broadcasts instead of shuffling."""
+
+
+class JvmForest:
+    """A fitted MLlib forest held on the JVM side.
+
+    PySpark's ``RandomForestRegressionModel`` wrapper builds a Python object and
+    copies params for every tree when it is created and again on each
+    ``transform``; with hundreds of trees that is thousands of Py4J round trips
+    per fit, more than the fit itself.  This handle keeps the model in the JVM
+    and calls its ``transform``, ``save`` and ``featureImportances`` directly.
+    """
+
+    def __init__(self, jmodel):
+        self._j = jmodel
+
+    @staticmethod
+    def fit(estimator: RandomForestRegressor, data: DataFrame) -> "JvmForest":
+        estimator._transfer_params_to_java()
+        return JvmForest(estimator._java_obj.fit(data._jdf))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return DataFrame(self._j.transform(df._jdf), df.sparkSession)
+
+    def save(self, path: str) -> None:
+        self._j.write().overwrite().save(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "JvmForest":
+        jvm = spark.sparkContext._jvm
+        return JvmForest(jvm.org.apache.spark.ml.regression.RandomForestRegressionModel.load(path))
+
+    def feature_importances(self) -> list[float]:
+        return list(self._j.featureImportances().toArray())
 
 
 @dataclass
 class VectorForest:
     """A fitted forest: MLlib trees plus the per-(tree, leaf) mean target vectors."""
 
-    trees: RandomForestRegressionModel
+    trees: JvmForest
     leaves: DataFrame
     features: tuple[str, ...] = FEATURES
     outputs: int = HORIZON
+    leaf_rows: int | None = None
+
+    def leaf_bytes(self) -> int:
+        """Estimated in-memory size of the leaf table (rows of ``outputs`` doubles)."""
+        rows = self.leaf_rows if self.leaf_rows is not None else self.leaves.count()
+        return rows * (8 * self.outputs + 48)
 
     def save(self, path: str) -> None:
         """Persist trees and leaf table under ``path`` (replacing an earlier model there)."""
-        self.trees.write().overwrite().save(f"{path}/trees")
+        self.trees.save(f"{path}/trees")
         self.leaves.write.mode("overwrite").parquet(f"{path}/leaves")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "VectorForest":
-        trees = RandomForestRegressionModel.load(f"{path}/trees")
+        trees = JvmForest.load(spark, f"{path}/trees")
         leaves = spark.read.parquet(f"{path}/leaves")
-        outputs = leaves.select(F.size("mean_target")).first()[0]
-        return VectorForest(trees, leaves, FEATURES, int(outputs))
+        stats = leaves.agg(F.max(F.size("mean_target")).alias("n"), F.count(F.lit(1)).alias("rows")).first()
+        return VectorForest(trees, leaves, FEATURES, int(stats["n"]), int(stats["rows"]))
 
     def feature_importances(self, spark: SparkSession) -> DataFrame:
         """(feature, position, importance) of every input, as MLlib reports them."""
-        imp = self.trees.featureImportances.toArray().tolist()
+        imp = self.trees.feature_importances()
         rows = [(name, i, float(imp[i])) for i, name in enumerate(self.features)]
         return spark.createDataFrame(rows, "feature string, position int, importance double")
 
@@ -96,7 +137,7 @@ def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, see
         maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all",
         minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0, maxMemoryInMB=MAX_MEMORY_MB,
     )
-    model = rf.fit(data)
+    model = JvmForest.fit(rf, data)
     reached = model.transform(data).select(
         F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"), "_y"
     )
@@ -104,7 +145,7 @@ def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, see
         F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")
     ).agg(_elementwise_mean("_y", outputs).alias("mean_target")).checkpoint(eager=True)
     data.unpersist()
-    return VectorForest(model, leaves, tuple(features), outputs)
+    return VectorForest(model, leaves, tuple(features), outputs, leaves.count())
 
 
 def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,12 +153,20 @@ def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str]) -> DataF
 
     ``keys`` must identify a row.  Rows are exploded to one row per tree, joined
     to the leaf table on (tree, leaf) and averaged per row, element by element.
+    The leaf table holds at most trees x training rows entries, and the training
+    matrix is bounded by the calendar, not by the line volume; when its measured
+    size is under ``BROADCAST_LEAF_BYTES`` it is broadcast, so a row's trees stay
+    in its partition and the average is combined map-side before any shuffle.
+    Above that size the join shuffles on (tree, leaf).
     """
     data = _assembled(rows.select(*keys, *forest.features), forest.features)
     reached = forest.trees.transform(data).select(
         *keys, F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf")
     ).select(*keys, F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf"))
-    joined = reached.join(forest.leaves, ["tree", "leaf"])
+    leaves = forest.leaves
+    if forest.leaf_bytes() <= BROADCAST_LEAF_BYTES:
+        leaves = F.broadcast(leaves)
+    joined = reached.join(leaves, ["tree", "leaf"])
     return joined.groupBy(*keys).agg(_elementwise_mean("mean_target", forest.outputs).alias("predictions"))
 
 

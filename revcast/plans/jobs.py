@@ -22,10 +22,17 @@ log = logging.getLogger(__name__)
 
 
 def consolidate(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """List the landing folder, report and skip failed fetches, write the consolidated lines."""
+    """List the landing folder, report and skip failed fetches, write the consolidated lines.
+
+    The field-set groups are written too: each group shares one schema, and
+    groups are aligned by field name, both spellings of an aliased field kept
+    in their own columns.
+    """
     _require_folder(folder)
     feed = read_table(spark, folder, "feed_files")
+    landing.scan_file_set(feed).write.mode("overwrite").parquet(f"{out_dir}/listing")
     landing.failed_fetch_report(feed).write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
+    landing.header_groups(feed).write.mode("overwrite").parquet(f"{out_dir}/header_groups")
     lines = landing.consolidate_feed_files(feed, read_table(spark, folder, "invoice_lines"))
     landing.write_consolidated(lines, f"{out_dir}/consolidated")
     return spark.read.parquet(f"{out_dir}/consolidated")

@@ -39,22 +39,47 @@ def _new_only(batch: DataFrame, spark: SparkSession, path: str, batch_id: int, k
 
 # -- landing records -------------------------------------------------------------------------
 
+def _replays_removed(spark: SparkSession, batch: DataFrame, replayed: list[str], out_dir: str,
+                     batch_id: int, keys: list[str]) -> DataFrame:
+    """Drop records of files seen in earlier batches that those batches already wrote.
+
+    Only the replayed files' earlier output is read: the path list is pushed
+    down to the Parquet scan, so the check does not grow with the whole table.
+    """
+    fresh = batch
+    for table in ("lines", "rejects"):
+        earlier = _earlier(spark, f"{out_dir}/{table}", batch_id, keys)
+        if earlier is not None:
+            fresh = fresh.join(earlier.where(F.col("source_path").isin(replayed)), keys, "left_anti")
+    return fresh
+
+
 def start_landing_ingest(records_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Parse landing records as they arrive; append lines and rejects, once per record.
 
     ``records_stream`` has the landing_records columns.  Output:
-    ``out_dir/lines`` and ``out_dir/rejects``, partitioned by batch.
+    ``out_dir/lines`` and ``out_dir/rejects``, partitioned by batch, and
+    ``out_dir/files``, the paths each batch saw, which tells a replayed file
+    from a new one without reading the line table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = ["source_path", "record_no"]
-        fresh = _new_only(batch, spark, f"{out_dir}/lines", batch_id, keys)
-        fresh = _new_only(fresh, spark, f"{out_dir}/rejects", batch_id, keys)
+        batch = batch.cache()
+        paths = batch.select("source_path").distinct()
+        seen_log = _earlier(spark, f"{out_dir}/files", batch_id, ["source_path"])
+        fresh = batch
+        if seen_log is not None:
+            replayed = [r[0] for r in paths.join(seen_log.distinct(), "source_path").collect()]
+            if replayed:
+                fresh = _replays_removed(spark, batch, replayed, out_dir, batch_id, keys)
         lines, rejects = records.parse_landing_records(fresh)
         lines.write.mode("overwrite").parquet(f"{out_dir}/lines/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
+        paths.write.mode("overwrite").parquet(f"{out_dir}/files/batch={batch_id}")
+        batch.unpersist()
 
     writer = records_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

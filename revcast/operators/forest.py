@@ -20,10 +20,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.stat import Summarizer
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from revcast import FEATURES, HORIZON
 
@@ -69,6 +72,32 @@ class JvmForest:
         return list(self._j.featureImportances().toArray())
 
 
+class LeafLookup:
+    """The leaf table as dense arrays: ``means[index[offsets[tree] + leaf]]`` is a leaf's vector."""
+
+    def __init__(self, leaves: DataFrame):
+        table = leaves.select("tree", "leaf", "mean_target").toArrow()
+        tree = table.column("tree").to_numpy().astype(np.int64)
+        leaf = table.column("leaf").to_numpy().astype(np.int64)
+        vectors = table.column("mean_target").combine_chunks()
+        means = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(tree), -1)
+        trees = int(tree.max()) + 1
+        width = np.zeros(trees, dtype=np.int64)
+        np.maximum.at(width, tree, leaf + 1)
+        self.offsets = np.concatenate([[0], np.cumsum(width)[:-1]])
+        self.index = np.full(int(width.sum()), -1, dtype=np.int64)
+        self.index[self.offsets[tree] + leaf] = np.arange(len(tree))
+        self.means = means
+        self.trees = trees
+
+    def mean_of(self, leaf_ids: np.ndarray) -> np.ndarray:
+        """Mean leaf vector over trees for an (n, trees) array of leaf ids."""
+        total = np.zeros((leaf_ids.shape[0], self.means.shape[1]))
+        for t in range(self.trees):
+            total += self.means[self.index[self.offsets[t] + leaf_ids[:, t]]]
+        return total / self.trees
+
+
 @dataclass
 class VectorForest:
     """A fitted forest: MLlib trees plus the per-(tree, leaf) mean target vectors."""
@@ -78,6 +107,13 @@ class VectorForest:
     features: tuple[str, ...] = FEATURES
     outputs: int = HORIZON
     leaf_rows: int | None = None
+    _lookup: object = None
+
+    def lookup(self):
+        """The leaf table broadcast as dense arrays (built once per model)."""
+        if self._lookup is None:
+            self._lookup = self.leaves.sparkSession.sparkContext.broadcast(LeafLookup(self.leaves))
+        return self._lookup
 
     def leaf_bytes(self) -> int:
         """Estimated in-memory size of the leaf table (rows of ``outputs`` doubles)."""
@@ -108,9 +144,13 @@ def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="error").transform(doubles)
 
 
-def _elementwise_mean(col: str, outputs: int) -> Column:
-    """Element-wise mean of equal-length arrays: one ``avg`` per element, in one aggregate."""
-    return F.array(*[F.avg(F.col(col)[i]) for i in range(outputs)])
+def _elementwise_mean(col: str) -> Column:
+    """Element-wise mean of equal-length arrays, as one vector aggregate (``Summarizer``).
+
+    One aggregate buffer per group instead of one ``avg`` per element keeps the
+    aggregation inside whole-stage codegen's field limit.
+    """
+    return vector_to_array(Summarizer.mean(array_to_vector(F.col(col))))
 
 
 def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, seed: int = SEED,
@@ -143,7 +183,7 @@ def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, see
     )
     leaves = reached.groupBy(
         F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")
-    ).agg(_elementwise_mean("_y", outputs).alias("mean_target")).checkpoint(eager=True)
+    ).agg(_elementwise_mean("_y").alias("mean_target")).checkpoint(eager=True)
     data.unpersist()
     return VectorForest(model, leaves, tuple(features), outputs, leaves.count())
 
@@ -151,23 +191,41 @@ def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, see
 def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean leaf vector over trees for every row: (*keys, predictions).
 
-    ``keys`` must identify a row.  Rows are exploded to one row per tree, joined
-    to the leaf table on (tree, leaf) and averaged per row, element by element.
+    ``keys`` must identify a row.  MLlib gives each row its leaf in every tree.
     The leaf table holds at most trees x training rows entries, and the training
-    matrix is bounded by the calendar, not by the line volume; when its measured
-    size is under ``BROADCAST_LEAF_BYTES`` it is broadcast, so a row's trees stay
-    in its partition and the average is combined map-side before any shuffle.
-    Above that size the join shuffles on (tree, leaf).
+    matrix is bounded by the calendar, not by the line volume.  When its measured
+    size is under ``BROADCAST_LEAF_BYTES`` it is broadcast as dense arrays and
+    each task gathers and averages its rows' leaf vectors with numpy, batch by
+    batch; above that size rows are exploded to one row per tree, joined to the
+    leaf table on (tree, leaf) and averaged with a vector mean.
     """
     data = _assembled(rows.select(*keys, *forest.features), forest.features)
-    reached = forest.trees.transform(data).select(
-        *keys, F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf")
-    ).select(*keys, F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf"))
-    leaves = forest.leaves
+    reached = forest.trees.transform(data).select(*keys, vector_to_array("_leaf").alias("_leaves"))
     if forest.leaf_bytes() <= BROADCAST_LEAF_BYTES:
-        leaves = F.broadcast(leaves)
-    joined = reached.join(leaves, ["tree", "leaf"])
-    return joined.groupBy(*keys).agg(_elementwise_mean("mean_target", forest.outputs).alias("predictions"))
+        return _predict_broadcast(forest, reached, keys)
+    exploded = reached.select(*keys, F.posexplode("_leaves").alias("tree", "leaf")).select(
+        *keys, F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")
+    )
+    joined = exploded.join(forest.leaves, ["tree", "leaf"])
+    return joined.groupBy(*keys).agg(_elementwise_mean("mean_target").alias("predictions"))
+
+
+def _predict_broadcast(forest: VectorForest, reached: DataFrame, keys: Sequence[str]) -> DataFrame:
+    lookup = forest.lookup()
+    key_fields = [f for f in reached.schema.fields if f.name in keys]
+    schema = StructType([*key_fields, StructField("predictions", ArrayType(DoubleType()))])
+
+    def score(batches):
+        table = lookup.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            ids = np.stack(pdf["_leaves"].to_numpy()).astype(np.int64)
+            out = pdf[list(keys)].copy()
+            out["predictions"] = list(table.mean_of(ids))
+            yield out
+
+    return reached.mapInPandas(score, schema)
 
 
 def top_driver(forest: VectorForest | None, spark: SparkSession) -> DataFrame:

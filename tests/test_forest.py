@@ -132,3 +132,14 @@ def test_incremental_ingest_survives_a_stop_between_data_and_commit(spark, tmp_p
     keys = [(r.source_path, r.row_in_file) for r in final.collect()]
     assert len(keys) == len(set(keys)) == 9
     assert incremental.ingest_new_files(spark, feed, lines, table) == 0
+
+
+def test_join_path_matches_broadcast_path(spark, monkeypatch):
+    matrix = features.training_matrix(_daily(spark)).cache()
+    model, _ = _fit_predict(spark, matrix)
+    fast = {r.date: r.predictions for r in forest.predict(model, matrix, ["date"]).collect()}
+    monkeypatch.setattr(forest, "BROADCAST_LEAF_BYTES", 0)
+    joined = {r.date: r.predictions for r in forest.predict(model, matrix, ["date"]).collect()}
+    assert fast.keys() == joined.keys()
+    for k in fast:
+        assert fast[k] == pytest.approx(joined[k], rel=1e-9)

@@ -53,19 +53,50 @@ def fit_fold_forests(matrix: DataFrame, folds: DataFrame, k: int,
         return dict(pool.map(fit, wanted))
 
 
+def predict_fold(matrix: DataFrame, folds: DataFrame, f: int, forest: VectorForest,
+                 invert: Callable[[Column], Column], keys: Sequence[str] = ()) -> DataFrame:
+    """(fold, *keys, date, predictions, actuals) for one fold's test rows, checkpointed.
+
+    A fold tests about n / (k + 1) matrix rows (the matrix is one row per
+    series and date), so its rows, one per tree, are broadcast into the join
+    with the leaf table instead of shipping the leaf table.
+    """
+    test = fold_rows(matrix, folds, f, "test", keys)
+    pred = predict(forest, test, [*keys, "date"], method="few_rows")
+    scored = (
+        test.select(*keys, "date", F.col("targets").alias("actuals"))
+        .join(pred, [*keys, "date"])
+        .select(F.lit(f).cast("int").alias("fold"), *keys, "date",
+                invert(F.col("predictions")).alias("predictions"), "actuals")
+    )
+    return scored.checkpoint(eager=True)
+
+
+def backtest_predictions(matrix: DataFrame, folds: DataFrame, k: int,
+                         scale: Callable[[Column], Column], invert: Callable[[Column], Column],
+                         keys: Sequence[str] = (), trees: int = TREES, seed: int = SEED,
+                         parallelism: int = PARALLEL_FITS, **forest_args):
+    """Fit every fold and predict its test block in the same worker thread.
+
+    Returns ``(predictions, forests)``: the union of the checkpointed per-fold
+    predictions, and {fold: forest}.
+    """
+
+    def run(f: int):
+        train = fold_rows(matrix, folds, f, "train", keys).withColumn("targets", scale(F.col("targets")))
+        model = fit_forest(train, trees=trees, seed=seed, **forest_args)
+        return f, model, predict_fold(matrix, folds, f, model, invert, keys)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        done = list(pool.map(run, range(1, k + 1)))
+    preds = reduce(lambda a, b: a.unionByName(b), [p for _, _, p in done])
+    return preds, {f: m for f, m, _ in done}
+
+
 def fold_predictions(matrix: DataFrame, folds: DataFrame, forests: dict[int, VectorForest],
                      invert: Callable[[Column], Column], keys: Sequence[str] = ()) -> DataFrame:
     """(fold, *keys, date, predictions, actuals) for every fold's test rows."""
-    parts = []
-    for f, forest in sorted(forests.items()):
-        test = fold_rows(matrix, folds, f, "test", keys)
-        pred = predict(forest, test, [*keys, "date"])
-        parts.append(
-            test.select(*keys, "date", F.col("targets").alias("actuals"))
-            .join(pred, [*keys, "date"])
-            .select(F.lit(f).cast("int").alias("fold"), *keys, "date",
-                    invert(F.col("predictions")).alias("predictions"), "actuals")
-        )
+    parts = [predict_fold(matrix, folds, f, model, invert, keys) for f, model in sorted(forests.items())]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -188,7 +188,7 @@ def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, see
     return VectorForest(model, leaves, tuple(features), outputs, leaves.count())
 
 
-def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str], method: str = "auto") -> DataFrame:
     """Mean leaf vector over trees for every row: (*keys, predictions).
 
     ``keys`` must identify a row.  MLlib gives each row its leaf in every tree.
@@ -197,15 +197,23 @@ def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str]) -> DataF
     size is under ``BROADCAST_LEAF_BYTES`` it is broadcast as dense arrays and
     each task gathers and averages its rows' leaf vectors with numpy, batch by
     batch; above that size rows are exploded to one row per tree, joined to the
-    leaf table on (tree, leaf) and averaged with a vector mean.
+    leaf table on (tree, leaf) and averaged with a vector mean.  ``method`` is
+    ``"auto"`` (that choice), ``"broadcast"`` or ``"join"``, or ``"few_rows"``
+    for a caller that knows ``rows`` is small (a fold's test block): then the
+    exploded rows, rows x trees, are broadcast into the join and the leaf table
+    is scanned where it lies.
     """
+    if method not in ("auto", "broadcast", "join", "few_rows"):
+        raise ValueError(f"unknown method {method!r}")
     data = _assembled(rows.select(*keys, *forest.features), forest.features)
     reached = forest.trees.transform(data).select(*keys, vector_to_array("_leaf").alias("_leaves"))
-    if forest.leaf_bytes() <= BROADCAST_LEAF_BYTES:
+    if method == "broadcast" or (method == "auto" and forest.leaf_bytes() <= BROADCAST_LEAF_BYTES):
         return _predict_broadcast(forest, reached, keys)
     exploded = reached.select(*keys, F.posexplode("_leaves").alias("tree", "leaf")).select(
         *keys, F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")
     )
+    if method == "few_rows":
+        exploded = F.broadcast(exploded)
     joined = exploded.join(forest.leaves, ["tree", "leaf"])
     return joined.groupBy(*keys).agg(_elementwise_mean("mean_target").alias("predictions"))
 

@@ -80,8 +80,9 @@ def log_target_backtest(matrix: DataFrame, k: int = SERVICE_FOLDS, trees: int =
     """
     matrix = cut_lineage(matrix)
     fold_table = cut_lineage(fold_table if fold_table is not None else folds.time_series_folds(matrix, k))
-    forests = bt.fit_fold_forests(matrix, fold_table, k, bt.log_scale, keys, trees=trees)
-    preds = bt.fold_predictions(matrix, fold_table, forests, bt.invert_unfloored, keys)
+    preds, forests = bt.backtest_predictions(
+        matrix, fold_table, k, bt.log_scale, bt.invert_unfloored, keys, trees=trees
+    )
     return bt.score_folds(preds, fold_table, "rmse", keys), forests
 
 
@@ -89,8 +90,7 @@ def raw_target_backtest(matrix: DataFrame, k: int = EDA_FOLDS, trees: int = EDA_
     """Per fold: fit on raw, unfloored targets and score mean absolute error."""
     matrix = cut_lineage(matrix)
     fold_table = cut_lineage(folds.time_series_folds(matrix, k))
-    forests = bt.fit_fold_forests(matrix, fold_table, k, bt.raw_scale, trees=trees)
-    preds = bt.fold_predictions(matrix, fold_table, forests, bt.identity)
+    preds, _ = bt.backtest_predictions(matrix, fold_table, k, bt.raw_scale, bt.identity, trees=trees)
     return bt.score_folds(preds, fold_table, "mae")
 
 

@@ -85,9 +85,13 @@ def load_unit(spark: SparkSession, feed_files: DataFrame, invoice_lines: DataFra
 
 
 def ingest_new_files(spark: SparkSession, feed_files: DataFrame, invoice_lines: DataFrame,
-                     table_dir: str, max_files: int | None = None, files_per_commit: int = 1) -> int:
+                     table_dir: str, max_files: int | None = None, files_per_commit: int = 16) -> int:
     """One run: load pending files in landing order, ``files_per_commit`` per commit unit.
 
+    Every file of a unit becomes visible together or not at all; larger units
+    mean fewer scans of the line table per run, ``files_per_commit=1`` commits
+    strictly file by file.
+
     Returns the number of files committed.  ``max_files`` ends the run early,
     as a stop would; the next run resumes from the commit log.
     """

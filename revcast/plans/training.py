@@ -178,18 +178,23 @@ def backtest_audit_record(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_forest(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS,
-                      trees: int = SERVICE_TREES) -> forest.VectorForest:
+                      trees: int = SERVICE_TREES, refit: bool = False) -> forest.VectorForest:
     """The production model for ``folder``: reloaded when saved, else fit and saved.
 
-    It is the last backtest fold's forest: fit on the rows before the last test
-    block, log targets, as the service training run keeps it.
+    By default it is the last backtest fold's forest: fit on the rows before the
+    last test block, log targets, as the service training run keeps it.  With
+    ``refit`` it is fit on every training row instead, so it has seen the most
+    recent block too.
     """
-    path = model_store(spark, folder, "production", k, trees)
+    path = model_store(spark, folder, "production-refit" if refit else "production", k, trees)
     if not _exists(spark, f"{path}/leaves"):
         matrix = cut_lineage(_matrix(spark, folder))
-        fold_table = cut_lineage(folds.time_series_folds(matrix, k))
-        forests = bt.fit_fold_forests(matrix, fold_table, k, bt.log_scale, trees=trees, only=[k])
-        forests[k].save(path)
+        if refit:
+            model = forest.fit_forest(matrix.withColumn("targets", bt.log_scale(F.col("targets"))), trees=trees)
+        else:
+            fold_table = cut_lineage(folds.time_series_folds(matrix, k))
+            model = bt.fit_fold_forests(matrix, fold_table, k, bt.log_scale, trees=trees, only=[k])[k]
+        model.save(path)
     return load_production_model(spark, path)
 
 

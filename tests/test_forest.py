@@ -143,3 +143,19 @@ def test_join_path_matches_broadcast_path(spark, monkeypatch):
     assert fast.keys() == joined.keys()
     for k in fast:
         assert fast[k] == pytest.approx(joined[k], rel=1e-9)
+
+
+def test_production_model_is_fold_k_by_default_and_refit_on_request(spark, mid_folder):
+    from revcast.plans import training
+
+    kept = training.production_forest(spark, mid_folder, k=4, trees=TREES)
+    refit = training.production_forest(spark, mid_folder, k=4, trees=TREES, refit=True)
+    matrix = training._matrix(spark, mid_folder)
+    a = {r.date: r.predictions for r in forest.predict(kept, matrix, ["date"]).collect()}
+    b = {r.date: r.predictions for r in forest.predict(refit, matrix, ["date"]).collect()}
+    assert a.keys() == b.keys() and any(a[d] != b[d] for d in a)
+    again = training.production_forest(spark, mid_folder, k=4, trees=TREES)
+    c = {r.date: r.predictions for r in forest.predict(again, matrix, ["date"]).collect()}
+    assert all(c[d] == pytest.approx(a[d], rel=1e-12) for d in a)
+    with pytest.raises(RuntimeError, match="no production model"):
+        training.load_production_model(spark, "/nonexistent/model")

@@ -46,14 +46,26 @@ def _country_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return features.training_matrix(reports.country_daily_revenue(lines), keys=["country"])
 
 
-def _store_key(folder: str, *params) -> str:
-    text = "|".join([os.path.abspath(folder) if "://" not in folder else folder, *map(str, params)])
+def _input_stamp(spark: SparkSession, folder: str) -> str:
+    """Modification time and size of the line table, so a changed input gets a new model."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/invoice_lines.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return "missing"
+    summary = fs.getContentSummary(path)
+    return f"{fs.getFileStatus(path).getModificationTime()}:{summary.getLength()}:{summary.getFileCount()}"
+
+
+def _store_key(spark: SparkSession, folder: str, *params) -> str:
+    where = os.path.abspath(folder) if "://" not in folder else folder
+    text = "|".join([where, _input_stamp(spark, folder), *map(str, params)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def model_store(spark: SparkSession, folder: str, name: str, *params) -> str:
-    """Where the model ``name`` trained on ``folder`` with ``params`` is kept."""
-    return f"{shared_dir(spark)}/models/{name}-{_store_key(folder, *params)}"
+    """Where the model ``name`` trained on ``folder`` (as it is now) with ``params`` is kept."""
+    return f"{shared_dir(spark)}/models/{name}-{_store_key(spark, folder, *params)}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -210,9 +222,17 @@ def production_model(spark: SparkSession, folder: str) -> DataFrame:
 # -- single fits -----------------------------------------------------------------------------
 
 def full_matrix_forest(spark: SparkSession, folder: str, trees: int = SERVICE_TREES) -> forest.VectorForest:
-    """One forest on every training-matrix row, log targets (the forecaster's full fit)."""
-    matrix = _matrix(spark, folder)
-    return forest.fit_forest(matrix.withColumn("targets", bt.log_scale(F.col("targets"))), trees=trees)
+    """One forest on every training-matrix row, log targets (the forecaster's full fit).
+
+    Kept in the model store, so the fit, its predictions and its importances
+    come from one model.
+    """
+    path = model_store(spark, folder, "full-matrix", trees)
+    if not _exists(spark, f"{path}/leaves"):
+        matrix = cut_lineage(_matrix(spark, folder))
+        model = forest.fit_forest(matrix.withColumn("targets", bt.log_scale(F.col("targets"))), trees=trees)
+        model.save(path)
+    return load_production_model(spark, path)
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,9 +243,8 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on every matrix row and predict every origin, mapped back and floored at 0."""
-    matrix = cut_lineage(_matrix(spark, folder))
-    model = forest.fit_forest(matrix.withColumn("targets", bt.log_scale(F.col("targets"))))
-    pred = forest.predict(model, matrix, ["date"])
+    model = full_matrix_forest(spark, folder)
+    pred = forest.predict(model, _matrix(spark, folder), ["date"])
     return pred.select("date", evaluation.invert_log(F.col("predictions"), floor=True).alias("predictions"))
 
 

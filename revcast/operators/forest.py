@@ -61,7 +61,7 @@ class JvmForest:
         return DataFrame(self._j.transform(df._jdf), df.sparkSession)
 
     def save(self, path: str) -> None:
-        self._j.write().overwrite().save(path)
+        self._j.write().save(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "JvmForest":
@@ -121,9 +121,9 @@ class VectorForest:
         return rows * (8 * self.outputs + 48)
 
     def save(self, path: str) -> None:
-        """Persist trees and leaf table under ``path`` (replacing an earlier model there)."""
+        """Persist trees and leaf table under ``path``, which must not exist yet."""
         self.trees.save(f"{path}/trees")
-        self.leaves.write.mode("overwrite").parquet(f"{path}/leaves")
+        self.leaves.write.mode("errorifexists").parquet(f"{path}/leaves")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "VectorForest":

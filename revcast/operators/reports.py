@@ -153,12 +153,12 @@ def daily_revenue_from_lines(invoice_lines: DataFrame) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str, *order) -> None:
-    """Write a report as one sorted CSV file with a header, replacing an earlier version.
+    """Write a report as one sorted CSV file with a header to a new ``path``.
 
     A report has one row per date, month or country, so a single output file is
     small; the sort keeps the file in report order.
     """
-    report.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    report.orderBy(*order).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) --------------------

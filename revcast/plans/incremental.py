@@ -74,13 +74,13 @@ def load_unit(spark: SparkSession, feed_files: DataFrame, invoice_lines: DataFra
     chosen = feed_files.where(F.col("path").isin(paths))
     lines = landing.consolidate_feed_files(chosen, invoice_lines)
     transactions, quarantine = canonical.ingest_transactions(lines)
-    transactions.write.mode("overwrite").parquet(f"{table_dir}/data/run={run}")
-    quarantine.write.mode("overwrite").parquet(f"{table_dir}/quarantine/run={run}")
+    transactions.write.mode("errorifexists").parquet(f"{table_dir}/data/run={run}")
+    quarantine.write.mode("errorifexists").parquet(f"{table_dir}/quarantine/run={run}")
     if commit:
         record = spark.createDataFrame(
             [(run, row["path"], row["landed_at"]) for row in files], COMMIT_SCHEMA
         ).drop("run")
-        record.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/commits/run={run}")
+        record.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/commits/run={run}")
     return run
 
 

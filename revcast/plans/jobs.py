@@ -30,9 +30,9 @@ def consolidate(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """
     _require_folder(folder)
     feed = read_table(spark, folder, "feed_files")
-    landing.scan_file_set(feed).write.mode("overwrite").parquet(f"{out_dir}/listing")
-    landing.failed_fetch_report(feed).write.mode("overwrite").parquet(f"{out_dir}/skipped_files")
-    landing.header_groups(feed).write.mode("overwrite").parquet(f"{out_dir}/header_groups")
+    landing.scan_file_set(feed).write.mode("errorifexists").parquet(f"{out_dir}/listing")
+    landing.failed_fetch_report(feed).write.mode("errorifexists").parquet(f"{out_dir}/skipped_files")
+    landing.header_groups(feed).write.mode("errorifexists").parquet(f"{out_dir}/header_groups")
     lines = landing.consolidate_feed_files(feed, read_table(spark, folder, "invoice_lines"))
     landing.write_consolidated(lines, f"{out_dir}/consolidated")
     return spark.read.parquet(f"{out_dir}/consolidated")
@@ -41,11 +41,11 @@ def consolidate(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, consolidated: DataFrame, out_dir: str) -> DataFrame:
     """Canonical transactions from consolidated lines: write table, quarantine and shape."""
     transactions, quarantine = canonical.ingest_transactions(consolidated)
-    transactions.write.mode("overwrite").parquet(f"{out_dir}/transactions")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    transactions.write.mode("errorifexists").parquet(f"{out_dir}/transactions")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     written = spark.read.parquet(f"{out_dir}/transactions")
     shape = canonical.ingest_shape(written)
-    shape.coalesce(1).write.mode("overwrite").json(f"{out_dir}/shape")
+    shape.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/shape")
     row = spark.read.json(f"{out_dir}/shape").first()
     log.info("ingested %s rows x %s columns", row["row_count"], row["column_count"])
     return written
@@ -64,8 +64,8 @@ def parse_landing_records(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landing records; write parsed lines and rejects; return the parsed lines."""
     run_dir = new_run_dir(spark, "landing-records")
     lines, rejects = records.parse_landing_records(read_table(spark, folder, "landing_records"))
-    lines.write.mode("overwrite").parquet(f"{run_dir}/lines")
-    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
+    lines.write.mode("errorifexists").parquet(f"{run_dir}/lines")
+    rejects.write.mode("errorifexists").parquet(f"{run_dir}/rejects")
     return spark.read.parquet(f"{run_dir}/lines")
 
 
@@ -73,9 +73,9 @@ def validate_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Validate requests and write the rejected ones to a rejects table."""
     run_dir = new_run_dir(spark, "validate")
     checked = sc.validate_scenarios(read_table(spark, folder, "scenarios"))
-    checked.write.mode("overwrite").parquet(f"{run_dir}/checked")
+    checked.write.mode("errorifexists").parquet(f"{run_dir}/checked")
     out = spark.read.parquet(f"{run_dir}/checked")
-    out.where(F.col("status") != "valid").write.mode("overwrite").parquet(f"{run_dir}/rejects")
+    out.where(F.col("status") != "valid").write.mode("errorifexists").parquet(f"{run_dir}/rejects")
     return out
 
 
@@ -113,10 +113,10 @@ def eda_reports(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
     reports.write_report(reports.country_revenue(lines), f"{run_dir}/country_revenue", "rank")
     reports.write_report(reports.seasonal_revenue(lines), f"{run_dir}/seasonal_revenue", "month")
     monthly = reports.monthly_revenue(lines)
-    monthly.write.mode("overwrite").parquet(f"{run_dir}/monthly_revenue")
+    monthly.write.mode("errorifexists").parquet(f"{run_dir}/monthly_revenue")
     monthly = spark.read.parquet(f"{run_dir}/monthly_revenue")
-    reports.date_span(lines).coalesce(1).write.mode("overwrite").json(f"{run_dir}/date_span")
-    reports.naive_baseline_mae(monthly).coalesce(1).write.mode("overwrite").json(f"{run_dir}/naive_baseline")
+    reports.date_span(lines).coalesce(1).write.mode("errorifexists").json(f"{run_dir}/date_span")
+    reports.naive_baseline_mae(monthly).coalesce(1).write.mode("errorifexists").json(f"{run_dir}/naive_baseline")
     span = spark.read.json(f"{run_dir}/date_span").first()
     log.info("earliest %s, latest %s, span %s days", span["first_date"], span["last_date"], span["span_days"])
     return monthly

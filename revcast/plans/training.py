@@ -13,6 +13,7 @@ import datetime as _dt
 import hashlib
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +76,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+POINTER_SCHEMA = "version string"
+
+
+def stored_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the model kept at store ``path``, or None when none was kept."""
+    if not _exists(spark, f"{path}/current"):
+        return None
+    return f"{path}/{spark.read.schema(POINTER_SCHEMA).json(f'{path}/current').first()['version']}"
+
+
+def keep_model(spark: SparkSession, model: forest.VectorForest, path: str) -> str:
+    """Save ``model`` into a new version folder of store ``path``, then point the store at it.
+
+    The pointer is written last, so a save that stops half-way is never read;
+    the next attempt writes another version folder and nothing is removed.
+    """
+    version = uuid.uuid4().hex
+    model.save(f"{path}/{version}")
+    spark.createDataFrame([(version,)], POINTER_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        f"{path}/current"
+    )
+    return f"{path}/{version}"
+
+
 def load_production_model(spark: SparkSession, path: str) -> forest.VectorForest:
-    """Reload a saved production model; an error when none was saved there."""
-    if not _exists(spark, f"{path}/leaves"):
+    """Reload the model kept at store ``path``; an error when none was kept there."""
+    version = stored_version(spark, path)
+    if version is None:
         raise RuntimeError(f"no production model at {path}; run the service training first")
-    return forest.VectorForest.load(spark, path)
+    return forest.VectorForest.load(spark, version)
 
 
 # -- backtests -------------------------------------------------------------------------------
@@ -164,10 +190,11 @@ def service_training(spark: SparkSession, folder: str, run_dir: str, audit_dir:
     if matrix.count() < k + 1:
         raise ValueError(f"the service backtest needs at least {k + 1} training rows")
     scores, forests = log_target_backtest(matrix, k, trees)
-    scores.write.mode("overwrite").parquet(f"{run_dir}/folds")
+    scores.write.mode("errorifexists").parquet(f"{run_dir}/folds")
     result = spark.read.parquet(f"{run_dir}/folds")
     append_backtest_audit(spark, audit_dir, run_ts, result)
-    forests[k].save(model_path)
+    if stored_version(spark, model_path) is None:
+        keep_model(spark, forests[k], model_path)
     return result.select("fold", "train_rows", "test_rows", "test_start", "test_end", "rmse")
 
 
@@ -199,14 +226,14 @@ def production_forest(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS,
     recent block too.
     """
     path = model_store(spark, folder, "production-refit" if refit else "production", k, trees)
-    if not _exists(spark, f"{path}/leaves"):
+    if stored_version(spark, path) is None:
         matrix = cut_lineage(_matrix(spark, folder))
         if refit:
             model = forest.fit_forest(matrix.withColumn("targets", bt.log_scale(F.col("targets"))), trees=trees)
         else:
             fold_table = cut_lineage(folds.time_series_folds(matrix, k))
             model = bt.fit_fold_forests(matrix, fold_table, k, bt.log_scale, trees=trees, only=[k])[k]
-        model.save(path)
+        keep_model(spark, model, path)
     return load_production_model(spark, path)
 
 
@@ -228,10 +255,10 @@ def full_matrix_forest(spark: SparkSession, folder: str, trees: int = SERVICE_TR
     come from one model.
     """
     path = model_store(spark, folder, "full-matrix", trees)
-    if not _exists(spark, f"{path}/leaves"):
+    if stored_version(spark, path) is None:
         matrix = cut_lineage(_matrix(spark, folder))
         model = forest.fit_forest(matrix.withColumn("targets", bt.log_scale(F.col("targets"))), trees=trees)
-        model.save(path)
+        keep_model(spark, model, path)
     return load_production_model(spark, path)
 
 
@@ -260,14 +287,14 @@ def eda_backtest(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
     baseline MAE, which is in monthly units) under ``run_dir``.
     """
     scores = raw_target_backtest(_matrix(spark, folder, floor_targets=False), EDA_FOLDS, EDA_TREES)
-    scores.write.mode("overwrite").parquet(f"{run_dir}/folds")
+    scores.write.mode("errorifexists").parquet(f"{run_dir}/folds")
     result = spark.read.parquet(f"{run_dir}/folds")
     lines = canonical.report_lines(read_table(spark, folder, "invoice_lines"))
     baseline = reports.naive_baseline_mae(reports.monthly_revenue(lines))
     summary = result.agg(F.lit("mean_fold_mae").alias("metric"), F.avg("mae").alias("value")).unionByName(
         baseline.select(F.lit("naive_monthly_mae").alias("metric"), F.col("mae").alias("value"))
     )
-    summary.coalesce(1).write.mode("overwrite").json(f"{run_dir}/summary")
+    summary.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/summary")
     for row in spark.read.json(f"{run_dir}/summary").collect():
         log.info("%s: %s", row["metric"], row["value"])
     return result.select("fold", "train_rows", "test_rows", "mae")

@@ -103,8 +103,8 @@ def consolidate_feed_files(feed_files: DataFrame, invoice_lines: DataFrame) -> D
 
 
 def write_consolidated(lines: DataFrame, path: str) -> None:
-    """Write the consolidated line table as Parquet (replacing an earlier version)."""
-    lines.write.mode("overwrite").parquet(path)
+    """Write the consolidated line table as Parquet to a new ``path``."""
+    lines.write.mode("errorifexists").parquet(path)
 
 
 def read_feed_files(spark: SparkSession, groups: list[tuple[str, list[str]]],

@@ -21,6 +21,7 @@ LINE_SCHEMA = (
 T0 = dt.datetime(2021, 1, 1, 9, 0)
 
 
+# Invoice lines, request bodies, completions and records in this module are made up for the test.
 def line(path="incoming/a.csv", row=1, country="France", invoice="1", price=1.0, total_price=None,
          stream_id="S", streamid=None, views=1, timesviewed=None, y=2021, m=1, d=4):
     return (path, row, T0, country, None, invoice, price, total_price, stream_id, streamid, views,

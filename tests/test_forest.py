@@ -18,6 +18,7 @@ TREES = 12
 
 
 def _daily(spark, n=260, seed=3, constant=None):
+    """A made-up daily revenue series with gaps every sixth day."""
     rng = random.Random(seed)
     start = dt.date(2021, 1, 1)
     rows = []

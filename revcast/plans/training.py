@@ -15,6 +15,7 @@ import logging
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,13 +91,19 @@ def keep_model(spark: SparkSession, model: forest.VectorForest, path: str) -> st
     """Save ``model`` into a new version folder of store ``path``, then point the store at it.
 
     The pointer is written last, so a save that stops half-way is never read;
-    the next attempt writes another version folder and nothing is removed.
+    the next attempt writes another version folder and nothing is removed.  When
+    another job kept the same model first, its pointer stands.
     """
     version = uuid.uuid4().hex
     model.save(f"{path}/{version}")
-    spark.createDataFrame([(version,)], POINTER_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{path}/current"
-    )
+    try:
+        spark.createDataFrame([(version,)], POINTER_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{path}/current"
+        )
+    except AnalysisException:
+        if stored_version(spark, path) is None:
+            raise
+        return stored_version(spark, path)
     return f"{path}/{version}"
 
 

@@ -160,3 +160,16 @@ def test_production_model_is_fold_k_by_default_and_refit_on_request(spark, mid_f
     assert all(c[d] == pytest.approx(a[d], rel=1e-12) for d in a)
     with pytest.raises(RuntimeError, match="no production model"):
         training.load_production_model(spark, "/nonexistent/model")
+
+
+def test_model_store_keeps_the_first_pointer(spark, tmp_path):
+    from revcast.plans import training
+
+    matrix = features.training_matrix(_daily(spark))
+    model, _ = _fit_predict(spark, matrix)
+    store = str(tmp_path / "store")
+    assert training.stored_version(spark, store) is None
+    first = training.keep_model(spark, model, store)
+    second = training.keep_model(spark, model, store)
+    assert second == first == training.stored_version(spark, store)
+    assert training.load_production_model(spark, store).leaf_rows == model.leaf_rows

@@ -173,3 +173,13 @@ def test_model_store_keeps_the_first_pointer(spark, tmp_path):
     second = training.keep_model(spark, model, store)
     assert second == first == training.stored_version(spark, store)
     assert training.load_production_model(spark, store).leaf_rows == model.leaf_rows
+
+
+def test_incremental_load_equals_one_shot_ingest(spark, mid_folder):
+    from revcast.plans import batch, jobs
+
+    loaded = jobs.incremental_ingest_restart(spark, mid_folder)
+    once = batch.transactions(spark, mid_folder)
+    assert loaded.count() == once.count()
+    assert loaded.select("source_path", "row_in_file").distinct().count() == loaded.count()
+    assert loaded.exceptAll(once.select(*loaded.columns)).count() == 0

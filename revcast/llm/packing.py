@@ -59,12 +59,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUEN
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
 
 
-def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each length; longest first, each where the least room stays."""
+def best_fit(lengths: np.ndarray, order: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset of each length, placed in ``order``, each where the least room stays."""
     sequences, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     with_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = opened = 0  # bit r of rooms: some sequence has room for r tokens
-    for i in np.argsort(-lengths, kind="stable").tolist():
+    for i in order.tolist():
         length = int(lengths[i])
         enough = rooms >> length
         if enough:
@@ -81,6 +81,10 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequences, offsets
 
 
+def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    return best_fit(lengths, np.argsort(-lengths, kind="stable"), capacity)
+
+
 def least_sequences(lengths: np.ndarray, capacity: int) -> int:
     """Sequences that any packing needs, from two families of dual-feasible functions.
 

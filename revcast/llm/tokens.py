@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -36,42 +37,61 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 @functools.cache
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, spans: bool = False) -> TextEncoder:
     """This process's encoder for the tokenizer in ``path``."""
-    return TextEncoder(load_tokenizer(path))
+    return TextEncoder(load_tokenizer(path), spans)
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer."""
+    """Encodes texts with a byte-level BPE tokenizer; with ``spans`` it also keeps each token's place."""
 
-    def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED_PIECES):
+    def __init__(self, tokenizer: Tokenizer, spans: bool = False, remembered: int = REMEMBERED_PIECES):
         self._tokenizer = tokenizer
-        self._remembered = remembered
+        self._spans = spans
+        self._remembered = remembered // 2 if spans else remembered
         self._after_space: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _tokens(self, texts: list[str]) -> list[bytes]:
+        if self._spans:
+            found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+            return [np.column_stack([x.ids, np.reshape(x.offsets, (-1, 2))]).astype("<u4").tobytes() for x in found]
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def _pieces(self, texts: list[str]) -> Iterator[tuple[list[str], list[bytes]]]:
+        """Pieces of each text, all but the first without the space before them, and their tokens."""
         known = self._after_space
         split, missing = [], set()
         for text in texts:
             pieces = text.split(" ")
             new = set(pieces[1:]).difference(known)
-            ends = pieces[0][-1:]
-            if len(pieces) > 1 and (not ends or ends.isspace() or any(not x or x[0].isspace() or x[-1].isspace() for x in new)):
+            opening = pieces[0][-1:]
+            if len(pieces) > 1 and (not opening or opening.isspace() or any(not x or x[0].isspace() or x[-1].isspace() for x in new)):
                 pieces = _LONE_SPACE.split(text)
                 new = set(pieces[1:]).difference(known)
             split.append(pieces)
             missing |= new
         found = list(missing)
-        once = dict(zip(found, self._ids([" " + piece for piece in found]), strict=True))
-        for piece, ids in once.items():
+        once = dict(zip(found, self._tokens([" " + piece for piece in found]), strict=True))
+        for piece, tokens in once.items():
             if len(known) >= self._remembered:
                 break
             if not (piece[0].isspace() or piece[-1].isspace()):
-                known[piece] = ids
-        openings = self._ids([pieces[0] for pieces in split])
-        ids_of = known.__getitem__ if missing <= known.keys() else lambda piece: known.get(piece) or once[piece]
-        return [opening + b"".join(map(ids_of, pieces[1:])) for opening, pieces in zip(openings, split, strict=True)]
+                known[piece] = tokens
+        of_piece = known.__getitem__ if missing <= known.keys() else lambda piece: known.get(piece) or once[piece]
+        openings = self._tokens([pieces[0] for pieces in split])
+        for opening, pieces in zip(openings, split, strict=True):
+            yield pieces, [opening, *map(of_piece, pieces[1:])]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        return [b"".join(tokens) for _, tokens in self._pieces(texts)]
+
+    def encode_spans(self, texts: list[str]) -> list[np.ndarray]:
+        """A row for each token of each text: id, first character and the one behind its last."""
+        rows = []
+        for pieces, tokens in self._pieces(texts):
+            found = np.frombuffer(b"".join(tokens), "<u4").reshape(-1, 3).astype(np.int64)
+            starts = np.cumsum([0, len(pieces[0]), *(len(piece) + 1 for piece in pieces[1:])])[:-1]
+            found[:, 1:] += np.repeat(starts, [len(x) // 12 for x in tokens])[:, None]
+            rows.append(found)
+        return rows

@@ -187,7 +187,7 @@ def latent_space(coded: DataFrame, weights: np.ndarray, vectors: np.ndarray, dim
         for block, values in sums.items():
             yield pa.RecordBatch.from_pydict({"block": [block], "sums": [values.tobytes()]})
 
-    schema = "block int, sums binary"
+    schema = "block bigint, sums binary"
     rows = coded.mapInArrow(multiply, schema).repartition("block").mapInArrow(add, schema).collect()
     product = np.zeros((size, dims))
     for block, sums in rows:

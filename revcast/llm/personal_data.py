@@ -44,15 +44,15 @@ MIN_SCORE = 0.9
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` in ``text`` with their place and the text around them."""
+    """Matches of ``pattern`` in ``text`` with their place."""
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     matches = F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)").alias("found"))
 
     def add(state: Column, match: Column) -> Column:
         begin = state["at"] + F.length(match["gap"])
         end = begin + F.coalesce(F.length(match["value"]), F.lit(0))
-        found = F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value"), F.right(match["gap"], F.lit(_CONTEXT_CHARS)).alias("before"))
+        found = F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
     located = F.aggregate(matches, start, add, lambda state: state["found"])
@@ -71,19 +71,29 @@ def base_spans(text: Column) -> Column:
     return F.concat(
         _spans(text, "email", F.contains(text, F.lit("@")), lambda value: F.lit(True)),
         _spans(text, "ip", text.rlike(r"[0-9]\.[0-9]"), lambda value: value.rlike(rf"^{_IP_PART}(?:\.{_IP_PART}){{3}}$")),
-        _spans(text, "card", text.rlike(_PATTERNS["card"]), lambda value: F.luhn_check(digits(value))),
+        _spans(text, "card", text.rlike(_PATTERNS["card"]), lambda value: F.call_function("luhn_check", digits(value))),
         _spans(text, "phone", text.rlike(r"\+[0-9]"), lambda value: F.length(digits(value)).between(8, 15)),
     )
 
 
-def _occurrences(found: DataFrame) -> DataFrame:
-    """Possible identifiers with one row for each of their contexts: the word before, and the two words before."""
-    rows = found.select("doc_id", "spans", F.explode("identifiers").alias("at")).select("doc_id", "spans", "at.*")
-    seed = F.exists("spans", lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start")))
-    words = F.regexp_extract_all(F.lower("before"), F.lit(r"[^\s]+"), F.lit(0))
+def _with_context(text: Column, places: Column, seed: bool) -> Column:
+    """Each place with what stands there and before it."""
+
+    def read(place: Column) -> Column:
+        start, end = place["start"], place["end"]
+        before = F.substring(text, F.greatest(start - _CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(_CONTEXT_CHARS)))
+        value = F.substring(text, start + 1, end - start)
+        return F.struct(start.alias("start"), end.alias("end"), F.sha2(value, 256).alias("identifier"), F.lower(before).alias("before"), F.lit(seed).alias("seed"))
+
+    return F.transform(places, read)
+
+
+def _occurrences(located: DataFrame) -> DataFrame:
+    """One row for each context of each identifier: the word before it, and the two words before it."""
+    rows = located.select("doc_id", F.explode("identifiers").alias("at")).select("doc_id", "at.*")
+    words = F.regexp_extract_all("before", F.lit(r"[^\s]+"), F.lit(0))
     last = lambda n: F.array_join(F.slice(words, F.greatest(F.size(words) - n + 1, F.lit(1)), n), " ")
-    rows = rows.select("doc_id", "start", "end", F.sha2("value", 256).alias("identifier"), seed.alias("seed"), F.array_distinct(F.array(last(1), last(2))).alias("contexts"))
-    return rows.select("doc_id", "start", "end", "identifier", "seed", F.explode("contexts").alias("context"))
+    return rows.select("doc_id", "start", "end", "identifier", "seed", F.explode(F.array_distinct(F.array(last(1), last(2)))).alias("context"))
 
 
 def score_identifiers(edges: DataFrame, folder: str, rounds: int = ROUNDS) -> DataFrame:
@@ -115,8 +125,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     spark, run_dir = docs.sparkSession, new_run_dir(docs.sparkSession, "personal-data")
     text = F.coalesce("text", F.lit(""))
-    identifiers = F.when(text.rlike("[0-9]{3}"), _located(text, _IDENTIFIER))
-    located = docs.select(F.col("doc_id").cast("bigint"), base_spans(text).alias("spans"), identifiers.alias("identifiers"))
+    located = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), base_spans(text).alias("spans"))
+    overlaps = lambda place: F.exists("spans", lambda span: (span["start"] < place["end"]) & (span["end"] > place["start"]))
+    unknown = F.filter(_located(F.col("text"), _IDENTIFIER), lambda place: ~overlaps(place))
+    identifiers = F.concat(_with_context(F.col("text"), F.col("spans"), True), _with_context(F.col("text"), unknown, False))
+    located = located.select("doc_id", "spans", F.when((F.size("spans") > 0) | F.col("text").rlike("[0-9]"), identifiers).alias("identifiers"))
     located.write.mode("errorifexists").parquet(f"{run_dir}/located")
     located = spark.read.parquet(f"{run_dir}/located")
 
@@ -136,7 +149,8 @@ def _listed(spans: Column) -> Column:
 def report_personal_data(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` the number of base spans by kind, a digest of them, and all spans as text."""
     found = find_personal_data(docs)
-    counts = [F.size(F.filter("spans", lambda span, kind=kind: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS[:4]]
+    kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"), _listed(F.concat("spans", "found")).alias("spans"))
 
 

@@ -35,9 +35,9 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _FIRST_BYTES = (np.arange(256) & 0xC0) != 0x80
 
-_SCORED = (
+_JUDGED = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, score double"
+    "n_repeat_words bigint, score double, base_failed boolean, kept boolean"
 )
 
 
@@ -101,36 +101,28 @@ def _repeated_words(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return w.sums(covered, starts)
 
 
-def score_texts(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Statistics and score of each text: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, score."""
-    table = docs.sparkSession.sparkContext.broadcast(ratios)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = table.value
-        for batch in batches:
-            for part, texts in w.text_chunks(batch):
-                hashes, starts = w.word_hashes(texts)
-                data = np.frombuffer(b"".join(texts), np.uint8)
-                bounds = np.concatenate(([0], np.cumsum([len(text) for text in texts])))
-                lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
-                total, grams = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-                for found, gram_starts in _gram_buckets(hashes, starts, len(ratios)):
-                    total += w.sums(ratios[found], gram_starts)
-                    grams += np.diff(gram_starts)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array(np.diff(starts)),
-                        pa.array(w.sums((_FIRST_BYTES & ~_SPACES)[data], bounds)),
-                        pa.array(w.sums(_SYMBOLS[data], bounds)),
-                        pa.array([len(x) - len(set(x)) for x in lines], pa.int64()),
-                        pa.array(_repeated_words(hashes, starts)),
-                        pa.array(total / np.maximum(grams, 1)),
-                    ],
-                    ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"],
-                )
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, _SCORED)
+def _judge(texts: list[bytes], ratios: np.ndarray, min_score: float) -> dict[str, np.ndarray]:
+    """Statistics, score and verdict of each text."""
+    hashes, starts = w.word_hashes(texts)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    bounds = np.cumsum([0, *map(len, texts)])
+    lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
+    total, grams = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for found, gram_starts in _gram_buckets(hashes, starts, len(ratios)):
+        total += w.sums(ratios[found], gram_starts)
+        grams += np.diff(gram_starts)
+    n_words, n_repeat_words, score = np.diff(starts), _repeated_words(hashes, starts), total / np.maximum(grams, 1)
+    failed = (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
+    return {
+        "n_words": n_words,
+        "word_chars": w.sums((_FIRST_BYTES & ~_SPACES)[data], bounds),
+        "n_symbols": w.sums(_SYMBOLS[data], bounds),
+        "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64),
+        "n_repeat_words": n_repeat_words,
+        "score": score,
+        "base_failed": failed,
+        "kept": ~failed & (score >= min_score),
+    }
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -142,6 +134,24 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCO
     no words and fail.  Repeated rows are judged one by one and alike.  Labels that are
     null or name no text of ``docs`` don't count; without trusted texts all score zero.
     """
-    scored = score_texts(docs, gram_log_ratios(docs, trusted_ids(labels)))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= min_score))
+    table = docs.sparkSession.sparkContext.broadcast(gram_log_ratios(docs, trusted_ids(labels)))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in w.text_chunks(batch):
+                found = _judge(texts, table.value, min_score)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(judge, _JUDGED)
+
+
+def keep_good_texts(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns; nothing is shuffled."""
+    table = docs.sparkSession.sparkContext.broadcast(gram_log_ratios(docs, trusted_ids(labels)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in w.text_chunks(batch):
+                yield part.filter(pa.array(_judge(texts, table.value, min_score)["kept"]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -129,11 +129,15 @@ def _context_text(c: Column) -> Column:
 
 def summary_fields(forecasts: DataFrame, p: str = "predictions", month: str = "month",
                    quarter: str = "quarter", driver: Column | None = None,
-                   key: str = "date") -> DataFrame:
-    """Rounded total, daily average and peak, with trend, driver and calendar context."""
+                   key: str = "date", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rounded total, daily average and peak, with trend, driver and calendar context.
+
+    ``keep`` names further columns to pass on.
+    """
     c = F.col(p)
     return forecasts.select(
         key,
+        *keep,
         F.round(total(c), 2).alias("total_volume"),
         F.round(_mean(c), 2).alias("avg_daily"),
         peak_day(c).alias("peak_day"),

@@ -60,12 +60,15 @@ def lead_targets(daily: DataFrame, keys: Sequence[str] = (), value: str = "total
 
 
 def training_matrix(daily: DataFrame, keys: Sequence[str] = (), value: str = "total_value",
-                    horizon: int = HORIZON, floor_targets: bool = True) -> DataFrame:
+                    horizon: int = HORIZON, floor_targets: bool = True,
+                    repeat_last: bool = False) -> DataFrame:
     """Supervised rows: seven features and ``horizon`` targets per origin date.
 
     Only origins with all three lags and ``horizon`` following rows are kept:
     with ``n`` observed dates, rows 91 to ``n - horizon`` in date order.  Targets
-    are floored at 0 unless ``floor_targets`` is False; features never are.  All
+    are floored at 0 unless ``floor_targets`` is False; features never are.
+    ``repeat_last`` adds the baseline forecast ``predictions``: the ``horizon``
+    values before the origin, floored at 0, the latest one last.  All
     window expressions sit in one projection, so the plan has one sort per series.
     """
     w = _series_window(keys)
@@ -73,11 +76,13 @@ def training_matrix(daily: DataFrame, keys: Sequence[str] = (), value: str = "to
     targets = F.collect_list(value).over(w.rowsBetween(1, horizon))
     if floor_targets:
         targets = F.transform(targets, lambda y: F.greatest(y, F.lit(0.0)))
+    before = F.transform(F.collect_list(value).over(w.rowsBetween(-horizon, -1)), lambda y: F.greatest(y, F.lit(0.0)))
     rows = daily.select(
         *keys,
         "date",
         *feature_columns(value, keys),
         targets.alias("targets"),
+        *[before.alias("predictions")] * repeat_last,
         F.row_number().over(w).alias("_pos"),
         n.alias("_n"),
     )

@@ -6,36 +6,35 @@ trains on rows ``i < n - (k-f+1)t - gap``.  With ``gap = 0`` training targets
 may reach into the test period; ``gap = horizon`` removes that leak.
 
 Fold membership is computed with ``explode(sequence(1, k))`` and a range test,
-never a cross join; the row index comes from one window over the matrix, which
-holds at most one row per (series, date).
+never a cross join; the row index comes from the sorted distinct dates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcast.operators.features import MATRIX_CTE
 
 
-def _indexed(dates: DataFrame) -> DataFrame:
-    """Index distinct dates 0..n-1 in order and attach ``n``."""
-    return dates.select(
-        "date",
-        (F.row_number().over(Window.orderBy("date")) - 1).alias("_i"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
+def _indexed(dates: DataFrame, k: int) -> DataFrame:
+    """Index distinct dates 0..n-1 in order and attach ``n``; an error for ``k`` dates or fewer, none included.
+
+    The dates are gathered in one row, at most one entry per calendar day.
+    """
+    gathered = dates.agg(F.array_sort(F.collect_list("date")).alias("_dates"))
+    enough = F.when(F.size("_dates") > k, F.col("_dates")).otherwise(
+        F.raise_error(F.lit(f"time-series folds need more than {k} rows")).cast("array<date>")
     )
+    return gathered.select(F.size("_dates").alias("_n"), F.posexplode(enough).alias("_i", "date"))
 
 
 def _roles(indexed: DataFrame, k: int, gap: int) -> DataFrame:
     n, i = F.col("_n"), F.col("_i")
-    checked_n: Column = F.when(
-        n > k, n
-    ).otherwise(F.raise_error(F.lit(f"time-series folds need more than {k} rows")))
-    t = F.floor(checked_n / F.lit(k + 1))
+    t = F.floor(n / F.lit(k + 1))
     f = F.col("fold")
-    test_lo = checked_n - (F.lit(k) - f + 1) * t
-    test_hi = checked_n - (F.lit(k) - f) * t
+    test_lo = n - (F.lit(k) - f + 1) * t
+    test_hi = n - (F.lit(k) - f) * t
     role = (
         F.when((i >= test_lo) & (i < test_hi), F.lit("test"))
         .when(i < test_lo - F.lit(gap), F.lit("train"))
@@ -53,7 +52,7 @@ def time_series_folds(matrix: DataFrame, k: int = 20, gap: int = 0) -> DataFrame
     ``matrix`` has one row per date.  An error is raised when it has ``k`` or
     fewer rows.
     """
-    return _roles(_indexed(matrix.select("date")), k, gap)
+    return _roles(_indexed(matrix.select("date"), k), k, gap)
 
 
 def gapped_time_series_folds(matrix: DataFrame, k: int = 20, gap: int = 90) -> DataFrame:
@@ -70,7 +69,7 @@ def shared_date_folds(matrix: DataFrame, keys: tuple[str, ...] = ("country",), k
     later.  Returns (fold, *keys, date, role).
     """
     dates = matrix.select("date").distinct()
-    roles = _roles(_indexed(dates), k, gap)
+    roles = _roles(_indexed(dates, k), k, gap)
     return roles.join(matrix.select(*keys, "date"), "date").select("fold", *keys, "date", "role")
 
 

@@ -32,9 +32,17 @@ from revcast import FEATURES, HORIZON
 
 TREES = 300
 SEED = 42
-MAX_DEPTH = 8
-MAX_BINS = 32
+MAX_DEPTH = 30
+"""MLlib's own limit; trees grow until their leaves hold one target."""
+MAX_BINS = 512
+"""Split candidates per input; more than the rows of one daily series, so its splits are exact."""
 MAX_MEMORY_MB = 2048
+KEYED_PARTITIONS = 16
+"""Partitions of a matrix with many series.  Fixed, since bootstrap samples depend on them."""
+VERSION = 2
+"""Raised when the same parameters start to give another forest, so that older ones aren't served."""
+BROADCAST_ROWS = 1_000_000
+"""Most (test row, tree) pairs that a fold's scoring broadcasts."""
 BROADCAST_LEAF_BYTES = 256 << 20
 """Largest leaf table (estimated bytes) that scoring broadcasts instead of shuffling."""
 
@@ -159,13 +167,15 @@ def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, see
     """Fit one forest with shared splits for every element of the ``target`` array.
 
     ``rows`` holds the feature columns and ``target`` (array<double>, same length
-    on every row).  Rows are range-partitioned and sorted by date first, so the
-    bootstrap samples, and the forest, repeat for the same input and seed.  The
-    training matrix has one row per (series, date), so one partition holds it;
-    the leaf table is checkpointed so later scoring does not refit anything.
+    on every row).  Partitions and their order are fixed first, so the bootstrap
+    samples, and the forest, repeat for the same input and seed.  One series has a
+    row per date and fits one partition; many series are spread over
+    ``KEYED_PARTITIONS`` by country and date.  The leaf table is checkpointed so
+    later scoring does not refit anything.
     """
     order = [c for c in ("date", "country") if c in rows.columns]
-    stable = rows.repartitionByRange(1, *order).sortWithinPartitions(*order) if order else rows.coalesce(1)
+    spread = rows.repartition(KEYED_PARTITIONS, *order) if "country" in order else rows.repartition(1)
+    stable = spread.sortWithinPartitions(*order) if order else spread
     data = (
         _assembled(stable, features)
         .select("_x", F.col(target).alias("_y"))
@@ -199,9 +209,9 @@ def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str], method:
     batch; above that size rows are exploded to one row per tree, joined to the
     leaf table on (tree, leaf) and averaged with a vector mean.  ``method`` is
     ``"auto"`` (that choice), ``"broadcast"`` or ``"join"``, or ``"few_rows"``
-    for a caller that knows ``rows`` is small (a fold's test block): then the
-    exploded rows, rows x trees, are broadcast into the join and the leaf table
-    is scanned where it lies.
+    for a fold's test block: then the exploded rows, rows x trees, are broadcast
+    into the join if they are ``BROADCAST_ROWS`` at most, and the leaf table is
+    scanned where it lies.
     """
     if method not in ("auto", "broadcast", "join", "few_rows"):
         raise ValueError(f"unknown method {method!r}")
@@ -212,7 +222,7 @@ def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str], method:
     exploded = reached.select(*keys, F.posexplode("_leaves").alias("tree", "leaf")).select(
         *keys, F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")
     )
-    if method == "few_rows":
+    if method == "few_rows" and reached.count() * TREES <= BROADCAST_ROWS:
         exploded = F.broadcast(exploded)
     joined = exploded.join(forest.leaves, ["tree", "leaf"])
     return joined.groupBy(*keys).agg(_elementwise_mean("mean_target").alias("predictions"))

@@ -79,7 +79,7 @@ def top_countries(country_report: DataFrame, n: int = 10) -> DataFrame:
 def seasonal_revenue(lines: DataFrame) -> DataFrame:
     """Per month number 1-12, pooling all years: revenue, invoice lines and countries."""
     return (
-        lines.where(F.col("month").isNotNull())
+        lines.where(F.col("month").between(1, 12))
         .groupBy("month")
         .agg(
             _revenue().alias("total_revenue"),
@@ -158,7 +158,7 @@ def write_report(report: DataFrame, path: str, *order) -> None:
     A report has one row per date, month or country, so a single output file is
     small; the sort keeps the file in report order.
     """
-    report.orderBy(*order).coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    report.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists").option("header", True).csv(path)
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) --------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revcast.functions import forecast as fc
 from revcast.functions import scenarios as sc
-from revcast.io import read_table
+from revcast.io import cut_lineage, read_table
 from revcast.operators import canonical, evaluation, features, folds, reports
 from revcast.sources import landing, records
 
@@ -160,19 +160,17 @@ def country_time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def naive_forecasts(spark: SparkSession, folder: str, floor_targets: bool = True) -> DataFrame:
     """The repeat-the-last-90 baseline per training origin, with actuals and calendar context."""
-    daily = _daily(spark, folder)
-    matrix = features.training_matrix(daily, floor_targets=floor_targets)
-    base = evaluation.naive_repeat_forecast(daily, matrix)
-    return matrix.select("date", "month", "quarter", F.col("targets").alias("actuals")).join(base, "date")
+    matrix = features.training_matrix(_daily(spark, folder), floor_targets=floor_targets, repeat_last=True)
+    return matrix.select("date", "month", "quarter", F.col("targets").alias("actuals"), "predictions")
 
 
 def multi_output_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    scored = naive_forecasts(spark, folder)
+    scored = cut_lineage(naive_forecasts(spark, folder))
     return evaluation.multi_output_rmse(scored, folds.time_series_folds(scored, k=20))
 
 
 def multi_output_mae(spark: SparkSession, folder: str) -> DataFrame:
-    scored = naive_forecasts(spark, folder, floor_targets=False)
+    scored = cut_lineage(naive_forecasts(spark, folder, floor_targets=False))
     return evaluation.multi_output_mae(scored, folds.time_series_folds(scored, k=10))
 
 
@@ -232,9 +230,8 @@ def summary_prompt(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_record(spark: SparkSession, folder: str) -> DataFrame:
-    fields = summary_fields(spark, folder)
-    base = naive_forecasts(spark, folder).select("date", "predictions")
-    rows = base.join(fields.select("date", fc.executive_summary_text().alias("summary")), "date")
+    fields = fc.summary_fields(naive_forecasts(spark, folder), keep=("predictions",))
+    rows = fields.select("date", "predictions", fc.executive_summary_text().alias("summary"))
     record = F.to_json(fc.forecast_record_struct(F.col("predictions"), F.col("summary")))
     return rows.select("date", record.alias("record")).select(
         "date", "record", *fc.read_record_fields(F.col("record"))

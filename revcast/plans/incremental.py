@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcast.io import cut_lineage
 from revcast.operators import canonical
 from revcast.sources import landing
 
@@ -62,51 +63,45 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return data.join(runs, "run", "left_semi").select(*canonical.CANONICAL_COLUMNS)
 
 
-def load_unit(spark: SparkSession, feed_files: DataFrame, invoice_lines: DataFrame, files: list,
+def load_unit(spark: SparkSession, feed_files: DataFrame, invoice_lines: DataFrame, files: DataFrame,
               table_dir: str, commit: bool = True) -> str:
-    """Write the canonical lines of ``files`` as one unit, then commit them.
+    """Write the canonical lines of ``files`` (path, landed_at) in one pass, then commit them together.
 
     ``commit=False`` stops after the data is written, as a load interrupted
     before its commit record would.
     """
     run = uuid.uuid4().hex
-    paths = [row["path"] for row in files]
-    chosen = feed_files.where(F.col("path").isin(paths))
+    chosen = feed_files.join(files.select("path"), "path", "left_semi")
     lines = landing.consolidate_feed_files(chosen, invoice_lines)
     transactions, quarantine = canonical.ingest_transactions(lines)
     transactions.write.mode("errorifexists").parquet(f"{table_dir}/data/run={run}")
     quarantine.write.mode("errorifexists").parquet(f"{table_dir}/quarantine/run={run}")
     if commit:
-        record = spark.createDataFrame(
-            [(run, row["path"], row["landed_at"]) for row in files], COMMIT_SCHEMA
-        ).drop("run")
+        record = files.select(F.col("path").alias("source_path"), "landed_at")
         record.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/commits/run={run}")
     return run
 
 
 def ingest_new_files(spark: SparkSession, feed_files: DataFrame, invoice_lines: DataFrame,
-                     table_dir: str, max_files: int | None = None, files_per_commit: int = 16) -> int:
-    """One run: load pending files in landing order, ``files_per_commit`` per commit unit.
+                     table_dir: str, max_files: int | None = None) -> int:
+    """One run: load all pending files in one pass over the lines; returns the number of files committed.
 
-    Every file of a unit becomes visible together or not at all; larger units
-    mean fewer scans of the line table per run, ``files_per_commit=1`` commits
-    strictly file by file.
-
-    Returns the number of files committed.  ``max_files`` ends the run early,
-    as a stop would; the next run resumes from the commit log.
+    All files of a run become visible together or not at all.  ``max_files``
+    takes the earliest ones only; the next run resumes from the commit log.
     """
     pending = pending_files(spark, feed_files, table_dir)
     if max_files is not None:
         pending = pending.limit(max_files)
-    files = pending.collect()
-    for start in range(0, len(files), files_per_commit):
-        load_unit(spark, feed_files, invoice_lines, files[start:start + files_per_commit], table_dir)
-    return len(files)
+    pending = cut_lineage(pending)
+    count = pending.count()
+    if count:
+        load_unit(spark, feed_files, invoice_lines, pending, table_dir)
+    return count
 
 
 def ingest_until_current(spark: SparkSession, feed_files: DataFrame, invoice_lines: DataFrame,
-                         table_dir: str, files_per_run: int = 4) -> DataFrame:
-    """Run repeatedly, ``files_per_run`` files per run, until no file is pending."""
+                         table_dir: str, files_per_run: int | None = None) -> DataFrame:
+    """Run repeatedly, over ``files_per_run`` files or all pending ones, until no file is pending."""
     while ingest_new_files(spark, feed_files, invoice_lines, table_dir, max_files=files_per_run):
         pass
     return read_table(spark, table_dir)

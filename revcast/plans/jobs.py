@@ -63,7 +63,9 @@ def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def parse_landing_records(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landing records; write parsed lines and rejects; return the parsed lines."""
     run_dir = new_run_dir(spark, "landing-records")
-    lines, rejects = records.parse_landing_records(read_table(spark, folder, "landing_records"))
+    parsed = records.parse_records(read_table(spark, folder, "landing_records"))
+    parsed.write.mode("errorifexists").parquet(f"{run_dir}/parsed")
+    lines, rejects = records.split_records(spark.read.parquet(f"{run_dir}/parsed"))
     lines.write.mode("errorifexists").parquet(f"{run_dir}/lines")
     rejects.write.mode("errorifexists").parquet(f"{run_dir}/rejects")
     return spark.read.parquet(f"{run_dir}/lines")
@@ -86,7 +88,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Write the daily report sorted by date; return it."""
     run_dir = new_run_dir(spark, "reports")
-    daily = reports.daily_revenue(_lines(spark, folder))
+    daily = cut_lineage(reports.daily_revenue(_lines(spark, folder)))
     reports.write_report(daily, f"{run_dir}/daily_revenue", "date")
     return daily
 
@@ -94,7 +96,7 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def country_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Write the country report sorted by revenue, descending; return it."""
     run_dir = new_run_dir(spark, "reports")
-    report = reports.country_revenue(_lines(spark, folder))
+    report = cut_lineage(reports.country_revenue(_lines(spark, folder)))
     reports.write_report(report, f"{run_dir}/country_revenue", "rank")
     return report
 
@@ -104,11 +106,12 @@ def eda_reports(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
 
     Writes the daily (by date), country (by revenue) and seasonal (by month)
     reports, and the date span and naive monthly baseline MAE as JSON.  The lines
-    are checkpointed once, since five reports read them.
+    are written once as Parquet, so each report reads only its own columns.
     """
     _require_folder(folder)
     lines = _lines(spark, folder).select("country", "invoice", "price", "times_viewed", "month", "date")
-    lines = cut_lineage(lines)
+    lines.write.mode("errorifexists").parquet(f"{run_dir}/lines")
+    lines = spark.read.parquet(f"{run_dir}/lines")
     reports.write_report(reports.daily_revenue(lines), f"{run_dir}/daily_revenue", "date")
     reports.write_report(reports.country_revenue(lines), f"{run_dir}/country_revenue", "rank")
     reports.write_report(reports.seasonal_revenue(lines), f"{run_dir}/seasonal_revenue", "month")
@@ -127,10 +130,10 @@ def eda_revenue_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landing folder into a fresh incremental table over several runs."""
+    """Load the landing folder into a fresh incremental table: one run is stopped after ten files, later ones resume."""
     from revcast.plans import incremental
 
     table_dir = new_run_dir(spark, "incremental")
-    return incremental.ingest_until_current(
-        spark, read_table(spark, folder, "feed_files"), read_table(spark, folder, "invoice_lines"), table_dir
-    )
+    feed, lines = read_table(spark, folder, "feed_files"), read_table(spark, folder, "invoice_lines")
+    incremental.ingest_new_files(spark, feed, lines, table_dir, max_files=10)
+    return incremental.ingest_until_current(spark, feed, lines, table_dir)

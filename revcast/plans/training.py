@@ -13,9 +13,9 @@ import datetime as _dt
 import hashlib
 import logging
 import os
+import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +33,8 @@ EDA_TREES = 200
 
 
 def _require_folder(folder: str) -> None:
-    """Fail clearly when the input folder does not exist (local or mounted paths)."""
-    if "://" not in folder and not os.path.exists(folder):
+    """Fail clearly when the input folder does not exist, in whichever store it is."""
+    if not _exists(SparkSession.getActiveSession(), folder):
         raise FileNotFoundError(f"input folder not found: {folder}")
 
 
@@ -61,7 +61,8 @@ def _input_stamp(spark: SparkSession, folder: str) -> str:
 
 def _store_key(spark: SparkSession, folder: str, *params) -> str:
     where = os.path.abspath(folder) if "://" not in folder else folder
-    text = "|".join([where, _input_stamp(spark, folder), *map(str, params)])
+    fit = (forest.VERSION, forest.MAX_DEPTH, forest.MAX_BINS, forest.SEED)
+    text = "|".join([where, _input_stamp(spark, folder), *map(str, fit + params)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -77,33 +78,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-POINTER_SCHEMA = "version string"
+POINTER_SCHEMA = "version string, kept_at bigint"
 
 
 def stored_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the model kept at store ``path``, or None when none was kept."""
     if not _exists(spark, f"{path}/current"):
         return None
-    return f"{path}/{spark.read.schema(POINTER_SCHEMA).json(f'{path}/current').first()['version']}"
+    pointers = spark.read.schema(POINTER_SCHEMA).json(f"{path}/current")
+    return f"{path}/{pointers.orderBy(F.desc('kept_at'), 'version').first()['version']}"
 
 
 def keep_model(spark: SparkSession, model: forest.VectorForest, path: str) -> str:
     """Save ``model`` into a new version folder of store ``path``, then point the store at it.
 
-    The pointer is written last, so a save that stops half-way is never read;
-    the next attempt writes another version folder and nothing is removed.  When
-    another job kept the same model first, its pointer stands.
+    The pointer is appended last, so a save that stops half-way is never read, and
+    the latest pointer counts.  Earlier versions stay where they are.
     """
     version = uuid.uuid4().hex
     model.save(f"{path}/{version}")
-    try:
-        spark.createDataFrame([(version,)], POINTER_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{path}/current"
-        )
-    except AnalysisException:
-        if stored_version(spark, path) is None:
-            raise
-        return stored_version(spark, path)
+    pointer = spark.createDataFrame([(version, time.time_ns())], POINTER_SCHEMA)
+    pointer.coalesce(1).write.mode("append").json(f"{path}/current")
     return f"{path}/{version}"
 
 
@@ -200,8 +195,7 @@ def service_training(spark: SparkSession, folder: str, run_dir: str, audit_dir:
     scores.write.mode("errorifexists").parquet(f"{run_dir}/folds")
     result = spark.read.parquet(f"{run_dir}/folds")
     append_backtest_audit(spark, audit_dir, run_ts, result)
-    if stored_version(spark, model_path) is None:
-        keep_model(spark, forests[k], model_path)
+    keep_model(spark, forests[k], model_path)
     return result.select("fold", "train_rows", "test_rows", "test_start", "test_end", "rmse")
 
 
@@ -215,24 +209,29 @@ def service_training_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backtest_audit_record(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the service training once into a fresh audit folder and read its record back."""
-    run_dir = new_run_dir(spark, "service-run")
-    audit_dir = f"{run_dir}/audit"
-    service_training(spark, folder, run_dir, audit_dir,
-                     model_store(spark, folder, "production", SERVICE_FOLDS, SERVICE_TREES))
+    """Records of all service training runs; the service is trained first where it never was."""
+    audit_dir = f"{shared_dir(spark)}/audit/backtest"
+    if not _exists(spark, audit_dir):
+        service_training_run(spark, folder)
     return read_backtest_audit(spark, audit_dir)
 
 
-def production_forest(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS,
-                      trees: int = SERVICE_TREES, refit: bool = False) -> forest.VectorForest:
-    """The production model for ``folder``: reloaded when saved, else fit and saved.
+def production_path(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS, trees: int = SERVICE_TREES,
+                    refit: bool = False) -> str:
+    """Where the production model of ``folder`` is kept."""
+    return model_store(spark, folder, "production-refit" if refit else "production", k, trees)
+
+
+def train_production_model(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS,
+                           trees: int = SERVICE_TREES, refit: bool = False) -> str:
+    """Make sure that ``folder`` has a production model; returns where it is kept.
 
     By default it is the last backtest fold's forest: fit on the rows before the
     last test block, log targets, as the service training run keeps it.  With
     ``refit`` it is fit on every training row instead, so it has seen the most
     recent block too.
     """
-    path = model_store(spark, folder, "production-refit" if refit else "production", k, trees)
+    path = production_path(spark, folder, k, trees, refit)
     if stored_version(spark, path) is None:
         matrix = cut_lineage(_matrix(spark, folder))
         if refit:
@@ -241,13 +240,13 @@ def production_forest(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS,
             fold_table = cut_lineage(folds.time_series_folds(matrix, k))
             model = bt.fit_fold_forests(matrix, fold_table, k, bt.log_scale, trees=trees, only=[k])[k]
         keep_model(spark, model, path)
-    return load_production_model(spark, path)
+    return path
 
 
 def production_model(spark: SparkSession, folder: str) -> DataFrame:
     """Persist (or find) the production model, reload it, and describe what was reloaded."""
-    path = model_store(spark, folder, "production", SERVICE_FOLDS, SERVICE_TREES)
-    model = production_forest(spark, folder)
+    path = train_production_model(spark, folder)
+    model = load_production_model(spark, path)
     return model.leaves.groupBy().agg(
         F.count_distinct("tree").cast("int").alias("trees"), F.count(F.lit(1)).alias("leaves")
     ).select(F.lit(path).alias("model_path"), "trees", "leaves")

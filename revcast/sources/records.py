@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revcast.functions.json_text import json_object, number, whole_number
 from revcast.operators.canonical import CANONICAL_COLUMNS, date_status, sale_date
 
 PAYLOAD_KEYS = (
@@ -20,6 +21,8 @@ PAYLOAD_KEYS = (
 )
 """Keys read from a record (case-sensitive); other keys are ignored."""
 
+LINE_COLUMNS = tuple("record_no" if c == "row_in_file" else c for c in CANONICAL_COLUMNS)
+
 MISSING_TOKENS = ("", "NA", "NaN")
 """Text values that mean a missing value."""
 
@@ -28,23 +31,12 @@ def _present(c: Column) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
-def _double(c: Column) -> Column:
-    d = c.try_cast("double")
-    return F.when(~F.isnan(d), d)
-
-
-def _integral(c: Column, to: str) -> Column:
-    d = _double(c)
-    ok = (d == F.floor(d)) & (F.abs(d) < F.lit(2.0**62))
-    return F.when(ok, d.cast("bigint").try_cast(to))
-
-
-def parse_landing_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse landing records; returns ``(lines, rejects)``.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Canonical typed columns of each landing record, and why it is rejected (null: it is not).
 
     Each (source_path, record_no) is taken once; rows equal in those columns are
-    whole-row copies, so ``distinct`` removes them with a hash aggregate.  ``rejects`` holds
-    source_path, record_no and the reason (``not_object`` or ``impossible_date``).
+    whole-row copies, so ``distinct`` removes them with a hash aggregate.  ``reason`` is
+    ``not_object`` or ``impossible_date``.
     """
     once = records.select("source_path", "record_no", "payload").distinct()
     text = F.trim(F.col("payload"))
@@ -52,21 +44,21 @@ def parse_landing_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = once.select(
         "source_path",
         "record_no",
-        F.json_object_keys(text).isNotNull().alias("_object"),
+        json_object(text).isNotNull().alias("_object"),
         F.json_tuple(text, *PAYLOAD_KEYS).alias(*keys),
     )
     v = {name: _present(F.col(k)) for name, k in zip(PAYLOAD_KEYS, keys)}
-    y, m, d = _integral(v["year"], "int"), _integral(v["month"], "int"), _integral(v["day"], "int")
+    y, m, d = whole_number(v["year"], "int"), whole_number(v["month"], "int"), whole_number(v["day"], "int")
     typed = parsed.select(
         "source_path",
         "record_no",
         "_object",
         v["country"].alias("country"),
-        _integral(v["customer_id"], "bigint").alias("customer_id"),
+        whole_number(v["customer_id"], "bigint").alias("customer_id"),
         v["invoice"].alias("invoice"),
-        F.coalesce(_double(v["price"]), _double(v["total_price"])).alias("price"),
+        F.coalesce(number(v["price"]), number(v["total_price"])).alias("price"),
         F.coalesce(v["stream_id"], v["StreamID"]).alias("stream_id"),
-        F.coalesce(_integral(v["times_viewed"], "bigint"), _integral(v["TimesViewed"], "bigint")).alias(
+        F.coalesce(whole_number(v["times_viewed"], "bigint"), whole_number(v["TimesViewed"], "bigint")).alias(
             "times_viewed"
         ),
         y.alias("year"),
@@ -76,11 +68,16 @@ def parse_landing_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     dated = typed.withColumn(
         "date", sale_date(F.col("year"), F.col("month"), F.col("day"))
     ).withColumn("_status", date_status(F.col("year"), F.col("month"), F.col("day")))
-    good = F.col("_object") & (F.col("_status") != "impossible")
-    lines = dated.where(good).select(*[c if c != "row_in_file" else "record_no" for c in CANONICAL_COLUMNS])
-    rejects = dated.where(~good).select(
-        "source_path",
-        "record_no",
-        F.when(~F.col("_object"), F.lit("not_object")).otherwise(F.lit("impossible_date")).alias("reason"),
-    )
-    return lines, rejects
+    reason = F.when(~F.col("_object"), "not_object").when(F.col("_status") == "impossible", "impossible_date")
+    return dated.select(*LINE_COLUMNS, reason.alias("reason"))
+
+
+def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(lines, rejects)`` of parsed records; write ``parsed`` first, so that both read what is stored."""
+    rejected = F.col("reason").isNotNull()
+    return parsed.where(~rejected).select(*LINE_COLUMNS), parsed.where(rejected).select("source_path", "record_no", "reason")
+
+
+def parse_landing_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(lines, rejects)`` of landing records."""
+    return split_records(parse_records(records))

@@ -18,10 +18,6 @@ from revcast.operators import canonical, forest
 from revcast.plans import scoring
 from revcast.sources import landing, records
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-"""State store for deduplication state that grows with the data."""
-
-
 def _earlier(spark: SparkSession, path: str, batch_id: int, cols: list[str]) -> DataFrame | None:
     try:
         done = spark.read.parquet(path)
@@ -95,14 +91,12 @@ def start_daily_revenue(lines_stream: DataFrame, out_dir: str, checkpoint_dir: s
                         trigger: dict | None = None) -> StreamingQuery:
     """Maintain per (date, country) partial sums as invoice lines arrive.
 
-    Lines are deduplicated on (source_path, row_in_file) in the state store
-    (RocksDB, since the key set grows with the data), then aggregated per
+    Lines are deduplicated on (source_path, row_in_file) in the state store, whose
+    keys grow with the data: set the session's store to RocksDB.  They are then aggregated per
     (date, country) in update mode.  Each batch appends its updated groups to
     ``out_dir/updates``; :func:`read_daily_revenue` keeps the latest version of
     each group and rolls them up to dates.  A late line updates its own date.
     """
-    spark = lines_stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     lines = lines_stream.where(landing.is_data_file(F.col("source_path"))).dropDuplicates(
         ["source_path", "row_in_file"]
     )

@@ -126,8 +126,8 @@ def test_incremental_ingest_survives_a_stop_between_data_and_commit(spark, tmp_p
     lines = spark.createDataFrame(rows, LINE_SCHEMA)
     table = str(tmp_path / "tx")
     assert incremental.ingest_new_files(spark, feed, lines, table, max_files=1) == 1
-    pending = incremental.pending_files(spark, feed, table).collect()
-    incremental.load_unit(spark, feed, lines, pending[:1], table, commit=False)
+    pending = incremental.pending_files(spark, feed, table)
+    incremental.load_unit(spark, feed, lines, pending.limit(1), table, commit=False)
     assert incremental.read_table(spark, table).count() == 3
     final = incremental.ingest_until_current(spark, feed, lines, table, files_per_run=1)
     keys = [(r.source_path, r.row_in_file) for r in final.collect()]
@@ -149,20 +149,23 @@ def test_join_path_matches_broadcast_path(spark, monkeypatch):
 def test_production_model_is_fold_k_by_default_and_refit_on_request(spark, mid_folder):
     from revcast.plans import training
 
-    kept = training.production_forest(spark, mid_folder, k=4, trees=TREES)
-    refit = training.production_forest(spark, mid_folder, k=4, trees=TREES, refit=True)
+    def produced(**how):
+        path = training.train_production_model(spark, mid_folder, k=4, trees=TREES, **how)
+        return training.load_production_model(spark, path)
+
+    kept, refit = produced(), produced(refit=True)
     matrix = training._matrix(spark, mid_folder)
     a = {r.date: r.predictions for r in forest.predict(kept, matrix, ["date"]).collect()}
     b = {r.date: r.predictions for r in forest.predict(refit, matrix, ["date"]).collect()}
     assert a.keys() == b.keys() and any(a[d] != b[d] for d in a)
-    again = training.production_forest(spark, mid_folder, k=4, trees=TREES)
+    again = produced()
     c = {r.date: r.predictions for r in forest.predict(again, matrix, ["date"]).collect()}
     assert all(c[d] == pytest.approx(a[d], rel=1e-12) for d in a)
     with pytest.raises(RuntimeError, match="no production model"):
         training.load_production_model(spark, "/nonexistent/model")
 
 
-def test_model_store_keeps_the_first_pointer(spark, tmp_path):
+def test_a_later_model_replaces_the_kept_one(spark, tmp_path):
     from revcast.plans import training
 
     matrix = features.training_matrix(_daily(spark))
@@ -171,7 +174,7 @@ def test_model_store_keeps_the_first_pointer(spark, tmp_path):
     assert training.stored_version(spark, store) is None
     first = training.keep_model(spark, model, store)
     second = training.keep_model(spark, model, store)
-    assert second == first == training.stored_version(spark, store)
+    assert second != first and second == training.stored_version(spark, store)
     assert training.load_production_model(spark, store).leaf_rows == model.leaf_rows
 
 

@@ -124,7 +124,8 @@ def plain_number_text(x: Column) -> Column:
 
 
 def _context_text(c: Column) -> Column:
-    return F.coalesce(c.cast("bigint").cast("string"), F.lit("N/A"))
+    whole = F.when(c == F.floor(c), c.cast("bigint").cast("string"))
+    return F.coalesce(whole, c.cast("string"), F.lit("N/A"))
 
 
 def summary_fields(forecasts: DataFrame, p: str = "predictions", month: str = "month",

@@ -75,8 +75,8 @@ def predict_fold(matrix: DataFrame, folds: DataFrame, f: int, forest: VectorFore
 def backtest_predictions(matrix: DataFrame, folds: DataFrame, k: int,
                          scale: Callable[[Column], Column], invert: Callable[[Column], Column],
                          keys: Sequence[str] = (), trees: int = TREES, seed: int = SEED,
-                         parallelism: int = PARALLEL_FITS, **forest_args):
-    """Fit every fold and predict its test block in the same worker thread.
+                         parallelism: int = PARALLEL_FITS, only: Sequence[int] | None = None, **forest_args):
+    """Fit every fold, or those of ``only``, and predict its test block in the same worker thread.
 
     Returns ``(predictions, forests)``: the union of the checkpointed per-fold
     predictions, and {fold: forest}.
@@ -88,7 +88,7 @@ def backtest_predictions(matrix: DataFrame, folds: DataFrame, k: int,
         return f, model, predict_fold(matrix, folds, f, model, invert, keys)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
-        done = list(pool.map(run, range(1, k + 1)))
+        done = list(pool.map(run, only or range(1, k + 1)))
     preds = reduce(lambda a, b: a.unionByName(b), [p for _, _, p in done])
     return preds, {f: m for f, m, _ in done}
 

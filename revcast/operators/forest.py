@@ -215,7 +215,8 @@ def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str], method:
     """
     if method not in ("auto", "broadcast", "join", "few_rows"):
         raise ValueError(f"unknown method {method!r}")
-    data = _assembled(rows.select(*keys, *forest.features), forest.features)
+    columns = dict.fromkeys([*keys, *forest.features])  # a key may be a feature too
+    data = _assembled(rows.select(*columns), forest.features)
     reached = forest.trees.transform(data).select(*keys, vector_to_array("_leaf").alias("_leaves"))
     if method == "broadcast" or (method == "auto" and forest.leaf_bytes() <= BROADCAST_LEAF_BYTES):
         return _predict_broadcast(forest, reached, keys)

@@ -125,6 +125,10 @@ def daily_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.daily_features(_daily(spark, folder))
 
 
+def country_daily_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.daily_features(country_daily_revenue(spark, folder), keys=["country"])
+
+
 def lead_targets(spark: SparkSession, folder: str) -> DataFrame:
     return features.lead_targets(_daily(spark, folder))
 

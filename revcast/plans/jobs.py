@@ -16,7 +16,7 @@ from revcast.functions import scenarios as sc
 from revcast.io import cut_lineage, new_run_dir, read_table
 from revcast.operators import canonical, reports
 from revcast.plans.training import _require_folder
-from revcast.sources import landing, records
+from revcast.sources import landing, raw_files, records
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +71,41 @@ def parse_landing_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/lines")
 
 
+def load_raw_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Canonical transactions of whole delivered files (path, content).
+
+    Writes the skipped files with their problem, the rejected records and the
+    transaction table; returns the table.
+    """
+    spark = files.sparkSession
+    raw_files.split_files(files).write.mode("errorifexists").parquet(f"{out_dir}/records")
+    found = spark.read.parquet(f"{out_dir}/records")
+    skipped = found.where("problem is not null").select("source_path", "problem")
+    skipped.write.mode("errorifexists").parquet(f"{out_dir}/skipped_files")
+    parsed = records.parse_records(found.where("problem is null"))
+    parsed.write.mode("errorifexists").parquet(f"{out_dir}/parsed")
+    lines, rejects = records.split_records(spark.read.parquet(f"{out_dir}/parsed"))
+    rejects.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    lines.withColumnRenamed("record_no", "row_in_file").write.mode("errorifexists").parquet(f"{out_dir}/transactions")
+    return spark.read.parquet(f"{out_dir}/transactions")
+
+
+def ingest_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical transactions of all delivered CSV and JSON documents."""
+    return load_raw_files(read_table(spark, folder, "raw_files"), new_run_dir(spark, "raw-files"))
+
+
+def raw_files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """From delivered documents to the daily and country reports; returns the daily one."""
+    _require_folder(folder)
+    run_dir = new_run_dir(spark, "raw-reports")
+    lines = load_raw_files(read_table(spark, folder, "raw_files"), run_dir)
+    daily = cut_lineage(reports.daily_revenue(lines))
+    reports.write_report(daily, f"{run_dir}/daily_revenue", "date")
+    reports.write_report(reports.country_revenue(lines), f"{run_dir}/country_revenue", "rank")
+    return daily
+
+
 def validate_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Validate requests and write the rejected ones to a rejects table."""
     run_dir = new_run_dir(spark, "validate")

@@ -140,6 +140,21 @@ def backtest_log_rmse(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS,
     return scores.select("fold", "train_rows", "test_rows", "rmse")
 
 
+def gapped_backtest_log_rmse(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS,
+                             trees: int = SERVICE_TREES) -> DataFrame:
+    """The service backtest on leak-free folds; a fold that the gap leaves without training rows has no score."""
+    matrix = cut_lineage(_matrix(spark, folder))
+    fold_table = cut_lineage(folds.gapped_time_series_folds(matrix, k))
+    sizes = bt.fold_sizes(fold_table).select("fold", "train_rows", "test_rows")
+    trained = [row["fold"] for row in sizes.where("train_rows > 0").orderBy("fold").collect()]
+    if not trained:
+        return sizes.withColumn("rmse", F.lit(None).cast("double"))
+    preds, _ = bt.backtest_predictions(matrix, fold_table, k, bt.log_scale, bt.invert_unfloored, trees=trees, only=trained)
+    result = sizes.join(bt.score_folds(preds, fold_table, "rmse").select("fold", "rmse"), "fold", "left")
+    log.info("mean rmse over %s gapped folds: %s", len(trained), result.agg(F.avg("rmse")).first()[0])
+    return result
+
+
 def backtest_raw_mae(spark: SparkSession, folder: str, k: int = EDA_FOLDS,
                      trees: int = EDA_TREES) -> DataFrame:
     scores = raw_target_backtest(_matrix(spark, folder, floor_targets=False), k, trees)
@@ -243,6 +258,17 @@ def train_production_model(spark: SparkSession, folder: str, k: int = SERVICE_FO
     return path
 
 
+def refit_production_model(spark: SparkSession, folder: str, trees: int = SERVICE_TREES) -> DataFrame:
+    """Fit the service forecaster on every training row and keep it for serving; describes the kept model."""
+    matrix = cut_lineage(_matrix(spark, folder))
+    rows = matrix.agg(F.count("*").alias("train_rows"), F.min("date").alias("train_start"), F.max("date").alias("train_end"))
+    if rows.first()["train_rows"] == 0:
+        raise ValueError("no training rows to refit the production model on")
+    model = forest.fit_forest(matrix.withColumn("targets", bt.log_scale(F.col("targets"))), trees=trees)
+    keep_model(spark, model, production_path(spark, folder, trees=trees, refit=True))
+    return rows.withColumn("top_driver", F.lit(forest.top_driver(model, spark).first()["top_driver"]))
+
+
 def production_model(spark: SparkSession, folder: str) -> DataFrame:
     """Persist (or find) the production model, reload it, and describe what was reloaded."""
     path = train_production_model(spark, folder)

@@ -310,29 +310,40 @@ def test_file_selection_is_case_sensitive_and_top_level(spark):
     assert sorted(r.path for r in landing.failed_fetch_report(feed).collect()) == ["incoming/e.csv", "incoming/g.csv"]
 
 
-def test_read_feed_files_aligns_by_name(spark, tmp_path):
-    # Small files with reordered headers, made up for the test.
-    a = tmp_path / "a.csv"
-    a.write_text("invoice,price,country\n12A,1.5,France\n")
-    b = tmp_path / "b.csv"
-    b.write_text("country,total_price,invoice\nSpain,2.5,13\n")
-    df = landing.read_feed_files(spark, [("csv", [str(a)]), ("csv", [str(b)])])
-    got = {r.invoice: r for r in df.collect()}
-    assert got["12A"].country == "France" and got["12A"].price == "1.5" and got["12A"].total_price is None
-    assert got["13"].country == "Spain" and got["13"].total_price == "2.5"
-
-
-def test_read_feed_files_json_documents_and_csv_align(spark, tmp_path):
-    # Small files made up for the test: a JSON array document and a CSV with alias headers.
-    j = tmp_path / "a.json"
-    j.write_text('[{"invoice": "1", "price": 2.5, "StreamID": "S"}, {"invoice": "2", "times_viewed": 3}]')
-    c = tmp_path / "b.csv"
-    c.write_text("TimesViewed,invoice,total_price\n4,3,1.25\n")
-    df = landing.read_feed_files(spark, [("json", [str(j)]), ("csv", [str(c)])])
-    got = {r.invoice: r for r in df.collect()}
-    assert set(got) == {"1", "2", "3"}
-    assert got["1"].StreamID == "S" and got["2"].times_viewed == "3" and got["3"].TimesViewed == "4"
-    assert got["3"].source_path.endswith("b.csv")
+def test_raw_files_become_a_daily_report(spark, tmp_path):
+    from revcast.plans import jobs
+    from revcast.sources import raw_files
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    files = {
+        "a.csv": 'price,country,year,month,day,comment\r\n10.5,"A, ""x""\nB",2022,"05",3,c\r\n\r\n2,C,2022,5,3\r\n',
+        "b.csv": "day,month,year,total_price,country,StreamID\n3,5,2022,1e1,C,S\n30,2,2022,1,C,S",
+        "c.json": '[{"year": 2022, "month": 5, "day": 4.0, "price": "7", "country": "\\u00e9"}, {"price": 1, "other": {"a": [1]}}]',
+        "cut.json": '[{"price": 5}, {"pri',
+        "object.json": '{"price": 5}',
+        "long.csv": "price\n1,2\n",
+        "empty.json": "[]",
+        "bare.csv": "price,country",
+        "none.csv": "\r\n",
+        "notes.txt": "price\n1",
+        "UPPER.JSON": "[]",
+    }
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    (folder / "latin.csv").write_bytes(b"price\n\xe9")
+    out = str(tmp_path / "out")
+    lines = jobs.load_raw_files(raw_files.read_folder(spark, str(folder)), out)
+    found = sorted((r.source_path, r.row_in_file, r.price, r.country, r.day) for r in lines.collect())
+    assert found == [
+        ("incoming/a.csv", 1, 10.5, 'A, "x"\nB', 3), ("incoming/a.csv", 2, 2.0, "C", 3), ("incoming/b.csv", 1, 10.0, "C", 3),
+        ("incoming/c.json", 1, 7.0, "é", 4), ("incoming/c.json", 2, 1.0, None, None),
+    ]
+    skipped = {r.source_path for r in spark.read.parquet(f"{out}/skipped_files").collect()}
+    assert skipped == {f"incoming/{name}" for name in ("cut.json", "object.json", "long.csv", "none.csv", "latin.csv")}
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    daily = {str(r.date): (r.total_value, r.country_count) for r in reports.daily_revenue(lines).collect()}
+    assert daily == {"2022-05-03": (22.5, 2), "2022-05-04": (7.0, 1)}
 
 
 def test_log_targets_and_inversion(spark):

@@ -84,6 +84,21 @@ def test_scored_requests(spark, folder):
     assert by_scope == {1: "country", 2: "all"}
 
 
+def test_prompts_and_month_sweeps_use_the_kept_model(spark, folder):
+    prompts = {row["request_id"]: row for row in scoring.scenario_prompt(spark, folder).collect()}
+    assert prompts.keys() == {1, 2} and prompts[1]["top_driver"] in FEATURES
+    assert all(text in prompts[1]["prompt"] for text in ("13500.0", "150.0", "Month 7, quarter 3", prompts[1]["top_driver"]))
+    sweep = scoring.month_sweep_forecasts(spark, folder).where("request_id = 1").orderBy("month").collect()
+    assert [(row["month"], row["month_rank"]) for row in sweep] == [(m, m) for m in range(1, 13)]
+    refit = training.refit_production_model(spark, folder, trees=3).first()
+    assert (refit["train_rows"], refit["train_start"], refit["train_end"]) == (50, DAYS[90], DAYS[139])
+
+
+def test_gapped_folds_without_training_rows_have_no_score(spark, folder):
+    rows = training.gapped_backtest_log_rmse(spark, folder, k=4, trees=3).collect()
+    assert [(row["train_rows"], row["test_rows"], row["rmse"]) for row in rows] == [(0, 10, None)] * 4
+
+
 def test_backtests_of_flat_series(spark, folder):
     for job, score in ((training.backtest_log_rmse, "rmse"), (training.backtest_raw_mae, "mae")):
         rows = job(spark, folder, k=4, trees=3).collect()

@@ -9,7 +9,7 @@ Nothing is dropped for lateness: no watermark bounds which rows are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,49 +87,85 @@ def read_landing_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- daily revenue ---------------------------------------------------------------------------
 
+COMPACT_BATCHES = 20
+"""After so many batches their sums are added up into one table."""
+
+_SUMS = ("value", "priced", "invoiced", "views")
+
+
 def start_daily_revenue(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Maintain per (date, country) partial sums as invoice lines arrive.
+    """Keep sums per (date, country) as invoice lines arrive.
 
-    Lines are deduplicated on (source_path, row_in_file) in the state store, whose
-    keys grow with the data: set the session's store to RocksDB.  They are then aggregated per
-    (date, country) in update mode.  Each batch appends its updated groups to
-    ``out_dir/updates``; :func:`read_daily_revenue` keeps the latest version of
-    each group and rolls them up to dates.  A late line updates its own date.
+    A log holds the runs of consecutive rows that came of each file, one for a file
+    that came whole, so what is kept grows with files and days, not with lines.  Lines
+    within a logged run are copies.  Each batch writes the sums of its own new lines,
+    and a late line adds to its own date.
     """
-    lines = lines_stream.where(landing.is_data_file(F.col("source_path"))).dropDuplicates(
-        ["source_path", "row_in_file"]
-    )
-    dated = canonical.with_sale_date(canonical.unify_aliases(lines))
-    dated = dated.where((F.col("date_status") != "impossible") & F.col("date").isNotNull())
-    groups = dated.groupBy("date", "country").agg(
-        F.sum("price").alias("value"),
-        F.count("price").alias("priced"),
-        F.count("invoice").alias("invoiced"),
-        F.sum("times_viewed").alias("views"),
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
+        spark = batch.sparkSession
+        lines = batch.where(landing.is_data_file(F.col("source_path")))
+        came = _earlier(spark, f"{out_dir}/files", batch_id, ["source_path", "first_row", "last_row"])
+        fresh = lines.distinct()
+        if came is not None:
+            again = (fresh["source_path"] == came["source_path"]) & fresh["row_in_file"].between(came["first_row"], came["last_row"])
+            fresh = fresh.join(came, again, "left_anti")
+        dated = canonical.with_sale_date(canonical.unify_aliases(fresh))
+        dated = dated.where((F.col("date_status") != "impossible") & F.col("date").isNotNull())
+        groups = dated.groupBy("date", "country").agg(
+            F.sum("price").alias("value"),
+            F.count("price").alias("priced"),
+            F.count("invoice").alias("invoiced"),
+            F.sum("times_viewed").alias("views"),
+        )
+        groups.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
+        _row_runs(lines).write.mode("overwrite").parquet(f"{out_dir}/files/batch={batch_id}")
+        if batch_id % COMPACT_BATCHES == COMPACT_BATCHES - 1:
+            _country_sums(spark, out_dir, batch_id).write.mode("overwrite").parquet(f"{out_dir}/totals/batch={batch_id}")
 
-    writer = groups.writeStream.outputMode("update").foreachBatch(write).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    writer = lines_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The daily report from the latest version of every (date, country) group."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = updates.groupBy("date", "country").agg(
-        F.max_by(F.struct("value", "priced", "invoiced", "views"), F.col("batch")).alias("g")
+def _row_runs(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive rows of each file: source_path, first_row, last_row."""
+    rows = lines.select("source_path", "row_in_file").distinct()
+    place = F.row_number().over(Window.partitionBy("source_path").orderBy("row_in_file"))
+    runs = rows.withColumn("run", F.col("row_in_file") - place).groupBy("source_path", "run")
+    return runs.agg(F.min("row_in_file").alias("first_row"), F.max("row_in_file").alias("last_row")).drop("run")
+
+
+def _country_sums(spark: SparkSession, out_dir: str, before: int = 1 << 62) -> DataFrame:
+    """Sums per (date, country) over all batches: the latest totals written before batch ``before``, and later updates."""
+    columns = ["date", "country", *_SUMS]
+    parts = spark.read.parquet(f"{out_dir}/updates")
+    totals = _earlier(spark, f"{out_dir}/totals", before, ["batch", *columns])
+    if totals is not None and (last := totals.agg(F.max("batch")).first()[0]) is not None:
+        parts = parts.where(F.col("batch") > last).unionByName(totals.where(F.col("batch") == last))
+    return parts.groupBy("date", "country").agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+
+def read_country_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The daily report of each named country as of the last batch."""
+    return _country_sums(spark, out_dir).where("country is not null").select(
+        "country",
+        "date",
+        F.coalesce("value", F.lit(0.0)).alias("total_value"),
+        F.col("priced").cast("bigint").alias("transaction_count"),
+        F.col("invoiced").cast("bigint").alias("invoices_count"),
+        F.coalesce("views", F.lit(0)).cast("bigint").alias("times_viewed"),
     )
-    return latest.groupBy("date").agg(
-        F.coalesce(F.sum("g.value"), F.lit(0.0)).alias("total_value"),
-        F.sum("g.priced").cast("bigint").alias("transaction_count"),
+
+
+def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The daily report as of the last batch."""
+    return _country_sums(spark, out_dir).groupBy("date").agg(
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_value"),
+        F.sum("priced").cast("bigint").alias("transaction_count"),
         F.count("country").alias("country_count"),
-        F.sum("g.invoiced").cast("bigint").alias("invoices_count"),
-        F.coalesce(F.sum("g.views"), F.lit(0)).cast("bigint").alias("times_viewed"),
+        F.sum("invoiced").cast("bigint").alias("invoices_count"),
+        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("times_viewed"),
     )
 
 
@@ -149,8 +185,9 @@ def start_scenario_scoring(requests_stream: DataFrame, completions: DataFrame,
         fresh = _new_only(once, spark, f"{out_dir}/records", batch_id, ["request_id"])
         fresh = _new_only(fresh, spark, f"{out_dir}/rejects", batch_id, ["request_id"])
         requests = scoring.feature_rows(fresh)
+        answers = completions.join(fresh.select("request_id"), "request_id", "left_semi")
         recs = scoring.forecast_records(
-            requests, scoring.score_with(model, requests), sc.summary_with_completions(fresh, completions)
+            requests, scoring.score_with(model, requests), sc.summary_with_completions(fresh, answers)
         )
         recs.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
         scoring.rejects_of(fresh).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")

@@ -158,3 +158,19 @@ def test_numbers_and_objects_are_read_strictly(spark):
     texts = ['{"a":1}', ' {"a":{}} ', '{"a":1} x', "{}{}", "{}], [{}", "{}} , {", '{}, "b":{}', "[1]", "1", "", "null", None]
     rows = spark.createDataFrame([(text,) for text in texts], "t string").select(json_object(F.col("t")).isNotNull()).collect()
     assert [row[0] for row in rows] == [True, True] + [False] * 10
+
+
+def test_streamed_reports_do_not_depend_on_how_lines_arrive(spark, folder, tmp_path, monkeypatch):
+    from revcast.streaming import jobs as streams
+
+    monkeypatch.setattr(streams, "COMPACT_BATCHES", 2)
+    lines = spark.read.parquet(f"{folder}/invoice_lines.parquet")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for part in ("row_in_file % 3 = 0", "row_in_file < 200", "row_in_file > 100", "true"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(lines.schema).parquet(landing)
+        streams.start_daily_revenue(stream, out, str(tmp_path / "checkpoint")).awaitTermination()
+    daily = {tuple(row) for row in streams.read_daily_revenue(spark, out).collect()}
+    assert daily == {(day, 150.0, 2, 2, 2, 2) for day in DAYS}
+    by_country = {tuple(row) for row in streams.read_country_daily_revenue(spark, out).collect()}
+    assert by_country == {(c, day, v, 1, 1, 1) for day in DAYS for c, v in (("A", 100.0), ("B", 50.0))}

@@ -34,10 +34,10 @@ TREES = 300
 SEED = 42
 MAX_DEPTH = 30
 """MLlib's own limit; trees grow until their leaves hold one target."""
-MAX_BINS = 512
-"""Split candidates per input; more than the rows of one daily series, so its splits are exact."""
+MAX_BINS = 64
+"""Split candidates per input, at even quantiles of its values."""
 MAX_MEMORY_MB = 2048
-KEYED_PARTITIONS = 16
+KEYED_PARTITIONS = 8
 """Partitions of a matrix with many series.  Fixed, since bootstrap samples depend on them."""
 VERSION = 2
 """Raised when the same parameters start to give another forest, so that older ones aren't served."""
@@ -169,9 +169,9 @@ def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, see
     ``rows`` holds the feature columns and ``target`` (array<double>, same length
     on every row).  Partitions and their order are fixed first, so the bootstrap
     samples, and the forest, repeat for the same input and seed.  One series has a
-    row per date and fits one partition; many series are spread over
-    ``KEYED_PARTITIONS`` by country and date.  The leaf table is checkpointed so
-    later scoring does not refit anything.
+    row per date and fits one partition, which spares merging each node's split
+    statistics; many series are spread over ``KEYED_PARTITIONS`` by date and country.
+    The leaf table is checkpointed so later scoring does not refit anything.
     """
     order = [c for c in ("date", "country") if c in rows.columns]
     spread = rows.repartition(KEYED_PARTITIONS, *order) if "country" in order else rows.repartition(1)

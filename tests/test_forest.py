@@ -78,6 +78,13 @@ def test_planted_driver_is_named(spark):
     assert forest.top_driver(None, spark).first().top_driver == "historical lags"
 
 
+def test_trees_grow_until_leaves_are_pure(spark):
+    rng = random.Random(8)
+    rows = [(dt.date(2020, 1, 1) + dt.timedelta(days=i), *[rng.random() for _ in FEATURES], [float(i)] * 90) for i in range(600)]
+    model = forest.fit_forest(spark.createDataFrame(rows, ["date", *FEATURES, "targets"]), trees=2)
+    assert all(r["count"] > 300 for r in model.leaves.groupBy("tree").count().collect())
+
+
 def test_save_then_load_scores_the_same(spark, tmp_path):
     matrix = features.training_matrix(_daily(spark)).cache()
     model, _ = _fit_predict(spark, matrix)

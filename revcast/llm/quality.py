@@ -2,7 +2,7 @@
 
 A text's words and pairs of neighbouring words are hashed into a fixed number of
 buckets.  Two multinomials over the buckets are counted: one over the trusted texts,
-one over the whole corpus.  A text's score is the mean over its grams of the log ratio
+one over the whole corpus, with each distinct text once.  A text's score is the mean over its grams of the log ratio
 of the two, so it doesn't depend on length: texts that could as well be trusted ones
 score around zero or above, text of another make-up scores well below.  Every text is
 held against the same threshold; nothing is drawn at random.
@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,26 +56,67 @@ def _gram_buckets(hashes: np.ndarray, starts: np.ndarray, buckets: int) -> Itera
         yield (grams % np.uint64(buckets)).astype(np.int64), gram_starts
 
 
+def _one_of_each(docs: DataFrame, trusted: np.ndarray) -> DataFrame:
+    """Texts of ``docs`` with a digest and whether a trusted id has them, placed by digest.
+
+    Each task passes a text on once, and once more where it is trusted, so that even a
+    large group of copies leaves few rows for the task that gets them all.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[tuple[int, bool]] = set()
+        ids = pa.array(trusted, pa.int64())
+        for batch in batches:
+            for part, texts in w.text_chunks(batch):
+                digests = [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text in texts]
+                known = pc.is_in(part.column("doc_id"), value_set=ids)
+                new = []
+                for i, key in enumerate(zip(digests, known.to_pylist(), strict=True)):
+                    if key not in met:
+                        met.add(key)
+                        new.append(i)
+                columns = [part.column("text").cast(pa.string()), pa.array(digests, pa.int64()), known]
+                yield pa.RecordBatch.from_arrays(columns, ["text", "digest", "trusted"]).take(pa.array(new, pa.int64()))
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pick, "text string, digest bigint, trusted boolean")
+    return rows.repartition("digest")
+
+
+def _first(digests: np.ndarray, met: set[int]) -> np.ndarray:
+    """Which of ``digests`` are not in ``met`` and come first; they are added to it."""
+    first = np.zeros(len(digests), bool)
+    for i, digest in enumerate(digests.tolist()):
+        if digest not in met:
+            met.add(digest)
+            first[i] = True
+    return first
+
+
 def gram_log_ratios(docs: DataFrame, trusted: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
     """Log of each bucket's share in the trusted texts over its share in all ``docs``.
 
-    Each task returns one row for each bucket that it met, so what is shuffled and
-    collected is bounded by ``buckets``.  Without trusted texts every ratio is zero.
+    Each distinct text counts once, however many copies it has.  Each task returns one
+    row for each bucket that it met, so what is collected is bounded by ``buckets``.
+    Without trusted texts every ratio is zero.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, buckets), np.int64)
+        met: tuple[set[int], set[int]] = set(), set()
         for batch in batches:
             for part, texts in w.text_chunks(batch):
                 hashes, starts = w.word_hashes(texts)
-                known = np.isin(part.column("doc_id").to_numpy(zero_copy_only=False), trusted)
+                digests = part.column("digest").to_numpy()
+                known = part.column("trusted").to_numpy(zero_copy_only=False)
+                counted = [_first(digests, met[0]), np.zeros(len(texts), bool)]
+                counted[1][known] = _first(digests[known], met[1])
                 for grams, gram_starts in _gram_buckets(hashes, starts, buckets):
-                    totals[0] += np.bincount(grams, minlength=buckets)
-                    totals[1] += np.bincount(grams[np.repeat(known, np.diff(gram_starts))], minlength=buckets)
-        met = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(totals[0][met]), pa.array(totals[1][met])], ["bucket", "everywhere", "in_trusted"])
+                    for total, which in zip(totals, counted, strict=True):
+                        total += np.bincount(grams[np.repeat(which, np.diff(gram_starts))], minlength=buckets)
+        met_buckets = np.flatnonzero(totals[0] + totals[1])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (met_buckets, *totals[:, met_buckets])], ["bucket", "everywhere", "in_trusted"])
 
-    counted = docs.select("doc_id", "text").mapInArrow(count, "bucket bigint, everywhere bigint, in_trusted bigint")
+    counted = _one_of_each(docs, trusted).mapInArrow(count, "bucket bigint, everywhere bigint, in_trusted bigint")
     rows = counted.groupBy("bucket").agg(F.sum("everywhere").alias("everywhere"), F.sum("in_trusted").alias("in_trusted")).toPandas()
     ratios = np.zeros(buckets)
     if rows["in_trusted"].sum():

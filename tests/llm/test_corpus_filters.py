@@ -49,6 +49,17 @@ def test_quality_score_on_held_out_labels(spark, mid_folder):
     assert sum(row["kept"] for row in rows if row["quality"] == 1) > 0.98 * len(good)
 
 
+def test_clean_texts_with_many_unlabelled_copies_are_kept(spark, mid_folder):
+    docs, labels = read_table(spark, mid_folder, "documents").select("doc_id", "text"), read_table(spark, mid_folder, "labels")
+    good = docs.join(labels.where("quality = 1 and toxic = 0"), "doc_id").where("length(text) between 1000 and 3000").orderBy("doc_id")
+    kept = quality.judge_quality(docs, labels).where("kept").select("doc_id")
+    texts = [row["text"] for row in good.join(kept, "doc_id").orderBy("doc_id").limit(5).collect()]
+    copied = spark.createDataFrame([(1_000_000 + 1000 * i + k, text) for i, text in enumerate(texts) for k in range(300)], "doc_id bigint, text string")
+    unlabelled = labels.join(docs.where(docs["text"].isin(texts)), "doc_id", "left_anti")
+    rows = quality.judge_quality(docs.unionByName(copied), unlabelled).where("doc_id >= 1000000").collect()
+    assert len(rows) == 1500 and all(row["kept"] for row in rows)
+
+
 def test_quality_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     rows = quality.judge_quality(docs, none).collect()

@@ -3,9 +3,15 @@
 A text's words and pairs of neighbouring words are hashed into a fixed number of
 buckets.  Two multinomials over the buckets are counted: one over the trusted texts,
 one over the whole corpus, with each distinct text once.  A text's score is the mean over its grams of the log ratio
-of the two, so it doesn't depend on length: texts that could as well be trusted ones
-score around zero or above, text of another make-up scores well below.  Every text is
-held against the same threshold; nothing is drawn at random.
+of the two, so it doesn't depend on length: text of another make-up than the trusted
+texts scores well below them.
+
+A few insults hardly move such a mean.  So words are also weighed by how much more often
+texts labelled toxic have them than trusted texts do, and a text is as toxic as its three
+worst words together.
+
+Both thresholds come from the trusted texts, each scored as if it had no label itself: a
+small share of them may fail.  Nothing is drawn at random.
 """
 
 from __future__ import annotations
@@ -22,13 +28,17 @@ from pyspark.sql import functions as F
 from revcast.llm import words as w
 
 #: Buckets of the two multinomials; the table sent to the tasks has one number for each.
-BUCKETS = 1 << 16
-#: The trusted multinomial is counted over so many labelled texts at most (those whose id hashes lowest).
-MAX_TRUSTED = 50_000
+BUCKETS = 1 << 20
+#: So many labelled texts of a kind are used at most (those whose id hashes lowest).
+MAX_LABELLED = 50_000
 #: Counts added to each bucket in proportion to the corpus, so a bucket that trusted texts lack isn't final.
-SMOOTHING = 20.0
-#: Least mean log ratio of a text that is kept.
-MIN_SCORE = -0.05
+SMOOTHING = 1.0
+#: Texts added to those that have a word, in proportion to the labels, so a word met once or twice says little.
+ADDED_TEXTS = 2.0
+#: Different words of a text, the most toxic ones, that make up its toxicity.
+WORST_WORDS = 3
+#: Share of the trusted texts that each of the two thresholds may drop.
+LOST_TRUSTED = 0.005
 MIN_WORDS = 50
 #: Largest share of words, in percent, in three-word runs that the text repeats.
 MAX_REPEATED_PERCENT = 50
@@ -39,15 +49,15 @@ _FIRST_BYTES = (np.arange(256) & 0xC0) != 0x80
 
 _JUDGED = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, score double, base_failed boolean, kept boolean"
+    "n_repeat_words bigint, score double, toxicity double, base_failed boolean, kept boolean"
 )
 
 
-def trusted_ids(labels: DataFrame, limit: int = MAX_TRUSTED) -> np.ndarray:
-    """Ids of texts labelled good and not toxic, ``limit`` at most: those whose id hashes lowest."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    rows = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).toPandas()
-    return np.sort(rows["doc_id"].to_numpy(np.int64))
+def labelled_ids(labels: DataFrame, toxic: bool, limit: int = MAX_LABELLED) -> np.ndarray:
+    """Ids of texts labelled toxic, or else good and not toxic; ``limit`` at most: those whose id hashes lowest."""
+    chosen = labels.where("toxic = 1" if toxic else "quality = 1 and coalesce(toxic, 0) = 0")
+    ids = chosen.where("doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct()
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).toArrow().column("doc_id").to_numpy()
 
 
 def _gram_buckets(hashes: np.ndarray, starts: np.ndarray, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,30 +66,35 @@ def _gram_buckets(hashes: np.ndarray, starts: np.ndarray, buckets: int) -> Itera
         yield (grams % np.uint64(buckets)).astype(np.int64), gram_starts
 
 
-def _one_of_each(docs: DataFrame, trusted: np.ndarray) -> DataFrame:
-    """Texts of ``docs`` with a digest and whether a trusted id has them, placed by digest.
+def _is_in(part: pa.RecordBatch, ids: np.ndarray) -> np.ndarray:
+    return pc.is_in(part.column("doc_id"), value_set=pa.array(ids, pa.int64())).to_numpy(zero_copy_only=False)
+
+
+def _digests(texts: list[bytes]) -> list[int]:
+    return [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text in texts]
+
 
-    Each task passes a text on once, and once more where it is trusted, so that even a
-    large group of copies leaves few rows for the task that gets them all.
+def _one_of_each(docs: DataFrame, trusted: np.ndarray, toxic: np.ndarray) -> DataFrame:
+    """Texts of ``docs`` with a digest and a label (1: trusted, 2: toxic, 0: neither), placed by digest.
+
+    Each task passes a text on once for each label, so that even a large group of copies
+    leaves few rows for the task that gets them all.
     """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[tuple[int, bool]] = set()
-        ids = pa.array(trusted, pa.int64())
+        met: set[tuple[int, int]] = set()
         for batch in batches:
             for part, texts in w.text_chunks(batch):
-                digests = [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text in texts]
-                known = pc.is_in(part.column("doc_id"), value_set=ids)
+                digests, label = _digests(texts), np.where(_is_in(part, toxic), 2, _is_in(part, trusted))
                 new = []
-                for i, key in enumerate(zip(digests, known.to_pylist(), strict=True)):
+                for i, key in enumerate(zip(digests, label.tolist(), strict=True)):
                     if key not in met:
                         met.add(key)
                         new.append(i)
-                columns = [part.column("text").cast(pa.string()), pa.array(digests, pa.int64()), known]
-                yield pa.RecordBatch.from_arrays(columns, ["text", "digest", "trusted"]).take(pa.array(new, pa.int64()))
+                columns = [part.column("text").cast(pa.string()), pa.array(digests, pa.int64()), pa.array(label, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["text", "digest", "label"]).take(pa.array(new, pa.int64()))
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pick, "text string, digest bigint, trusted boolean")
-    return rows.repartition("digest")
+    return docs.mapInArrow(pick, "text string, digest bigint, label bigint").repartition("digest")
 
 
 def _first(digests: np.ndarray, met: set[int]) -> np.ndarray:
@@ -92,39 +107,123 @@ def _first(digests: np.ndarray, met: set[int]) -> np.ndarray:
     return first
 
 
-def gram_log_ratios(docs: DataFrame, trusted: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
-    """Log of each bucket's share in the trusted texts over its share in all ``docs``.
+class GramCounts:
+    """Counts by bucket: grams of all texts and of trusted ones, and trusted and toxic texts that have a word."""
+
+    def __init__(self, counts: np.ndarray, n_trusted: int, n_toxic: int):
+        self.everywhere, self.in_trusted, self.trusted_texts, self.toxic_texts = counts
+        self.n_trusted, self.n_toxic = n_trusted, n_toxic
+        self.n_everywhere, self.n_in_trusted = int(counts[0].sum()), int(counts[1].sum())
+        self.n_added = SMOOTHING * np.count_nonzero(self.everywhere)
+
+    def log_ratios(self, grams: np.ndarray, own: np.ndarray | int = 0, n_own: int = 0) -> np.ndarray:
+        """Log of the share of ``grams`` in trusted texts, less a text's ``own`` counts, over that in all texts."""
+        if self.n_in_trusted <= n_own:
+            return np.zeros(len(grams))
+        share = np.maximum(self.everywhere[grams], 1) / self.n_everywhere
+        in_trusted = (self.in_trusted[grams] - own + self.n_added * share) / (self.n_in_trusted - n_own + self.n_added)
+        return np.log(in_trusted / share)
+
+    def toxicity(self, words: np.ndarray, own: int = 0) -> np.ndarray:
+        """Log of the share of toxic texts that have each word over that of trusted texts, less ``own`` of these."""
+        n_trusted = self.n_trusted - own
+        if not n_trusted or not self.n_toxic:
+            return np.zeros(len(words))
+        added = ADDED_TEXTS / (n_trusted + self.n_toxic)
+        return np.log((self.toxic_texts[words] / self.n_toxic + added) / ((self.trusted_texts[words] - own) / n_trusted + added))
 
-    Each distinct text counts once, however many copies it has.  Each task returns one
-    row for each bucket that it met, so what is collected is bounded by ``buckets``.
-    Without trusted texts every ratio is zero.
+
+def count_grams(docs: DataFrame, trusted: np.ndarray, toxic: np.ndarray, buckets: int = BUCKETS) -> GramCounts:
+    """Counts over ``docs``; each distinct text counts once, however many copies it has.
+
+    Each task returns one row for each bucket that it met, so what is collected is
+    bounded by ``buckets``.  The row behind the last bucket has the numbers of texts.
     """
+    names = ["everywhere", "in_trusted", "trusted_texts", "toxic_texts"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, buckets), np.int64)
-        met: tuple[set[int], set[int]] = set(), set()
+        totals = np.zeros((4, buckets + 1), np.int64)
+        met: tuple[set[int], ...] = set(), set(), set()
         for batch in batches:
             for part, texts in w.text_chunks(batch):
                 hashes, starts = w.word_hashes(texts)
-                digests = part.column("digest").to_numpy()
-                known = part.column("trusted").to_numpy(zero_copy_only=False)
-                counted = [_first(digests, met[0]), np.zeros(len(texts), bool)]
-                counted[1][known] = _first(digests[known], met[1])
-                for grams, gram_starts in _gram_buckets(hashes, starts, buckets):
-                    for total, which in zip(totals, counted, strict=True):
-                        total += np.bincount(grams[np.repeat(which, np.diff(gram_starts))], minlength=buckets)
-        met_buckets = np.flatnonzero(totals[0] + totals[1])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (met_buckets, *totals[:, met_buckets])], ["bucket", "everywhere", "in_trusted"])
-
-    counted = _one_of_each(docs, trusted).mapInArrow(count, "bucket bigint, everywhere bigint, in_trusted bigint")
-    rows = counted.groupBy("bucket").agg(F.sum("everywhere").alias("everywhere"), F.sum("in_trusted").alias("in_trusted")).toPandas()
-    ratios = np.zeros(buckets)
-    if rows["in_trusted"].sum():
-        share = rows["everywhere"] / rows["everywhere"].sum()
-        added = SMOOTHING * len(rows) * share
-        in_trusted = (rows["in_trusted"] + added) / (rows["in_trusted"].sum() + added.sum())
-        ratios[rows["bucket"]] = np.log(in_trusted / share)
-    return ratios
+                digests, label = part.column("digest").to_numpy(), part.column("label").to_numpy()
+                new = [_first(digests, met[0]), label == 1, label == 2]
+                for kind in (1, 2):
+                    new[kind][new[kind]] = _first(digests[new[kind]], met[kind])
+                for width, (grams, gram_starts) in enumerate(_gram_buckets(hashes, starts, buckets), 1):
+                    for total, which in zip(totals, new[:2]):
+                        np.add.at(total, grams[np.repeat(which, np.diff(gram_starts))], 1)
+                    if width == 1:
+                        for total, which in zip(totals[2:], new[1:], strict=True):
+                            total[buckets] += which.sum()
+                            for i in np.flatnonzero(which):
+                                total[np.unique(grams[gram_starts[i] : gram_starts[i + 1]])] += 1
+        found = np.flatnonzero(totals.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *totals[:, found])], ["bucket", *names])
+
+    schema = ", ".join(f"{name} bigint" for name in ["bucket", *names])
+    rows = _one_of_each(docs, trusted, toxic).mapInArrow(count, schema).groupBy("bucket").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    counts = np.zeros((4, buckets + 1), np.int64)
+    counts[:, rows.column("bucket").to_numpy()] = [rows.column(name).to_numpy() for name in names]
+    return GramCounts(counts[:, :buckets], *counts[2:, buckets].tolist())
+
+
+def _worst_words(toxicity: np.ndarray, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per text, the summed ``toxicity`` (one value a word) of its ``WORST_WORDS`` most toxic different ``words``."""
+    (at,) = np.nonzero(toxicity > 0)
+    owner = np.searchsorted(starts, at, side="right") - 1
+    order = np.lexsort((words[at], -toxicity[at], owner))
+    at, owner = at[order], owner[order]
+    new = (np.diff(owner, prepend=-1) != 0) | (np.diff(words[at], prepend=-1) != 0)
+    at, owner = at[new], owner[new]
+    rank = np.arange(len(at)) - np.searchsorted(owner, owner)
+    worst = rank < WORST_WORDS
+    return np.bincount(owner[worst], toxicity[at[worst]], minlength=len(starts) - 1).astype(float)
+
+
+class Rules:
+    """What texts are judged by: log ratio and toxicity of each bucket, least score and greatest toxicity."""
+
+    def __init__(self, ratios: np.ndarray, toxicity: np.ndarray, min_score: float, max_toxicity: float):
+        self.ratios, self.toxicity, self.min_score, self.max_toxicity = ratios, toxicity, min_score, max_toxicity
+
+
+def _scores_without_label(text: bytes, counts: GramCounts) -> tuple[float, float]:
+    """Score and toxicity of a trusted text as if it were not one."""
+    hashes, starts = w.word_hashes([text])
+    words, pairs = (grams for grams, _ in _gram_buckets(hashes, starts, len(counts.everywhere)))
+    grams, own = np.unique(np.concatenate((words, pairs)), return_counts=True)
+    score = counts.log_ratios(grams, own, int(own.sum())) @ own / own.sum()
+    return float(score), float(_worst_words(counts.toxicity(words, 1), words, starts)[0])
+
+
+def learn_rules(docs: DataFrame, labels: DataFrame, lost: float = LOST_TRUSTED) -> Rules:
+    """Count the grams of ``docs`` and set thresholds that drop a share ``lost`` of the trusted texts each.
+
+    Texts that fail by their statistics don't count for the thresholds.  Without
+    trusted texts all texts score zero and none is dropped.
+    """
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    trusted = labelled_ids(labels, toxic=False)
+    counts = count_grams(docs, trusted, labelled_ids(labels, toxic=True))
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in w.text_chunks(batch.filter(pa.array(_is_in(batch, trusted)))):
+                hashes, starts = w.word_hashes(texts)
+                texts = [text for text, failed in zip(texts, _fails(np.diff(starts), _repeated_words(hashes, starts)), strict=True) if not failed]
+                scores = np.array([_scores_without_label(text, shared.value) for text in texts]).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(_digests(texts), pa.int64()), *map(pa.array, scores.T)], ["digest", "score", "toxicity"])
+
+    scores = docs.mapInArrow(score, "digest bigint, score double, toxicity double").dropDuplicates(["digest"]).toArrow()
+    every = np.arange(len(counts.everywhere))
+    min_score, max_toxicity = -np.inf, np.inf
+    if len(scores):
+        min_score = float(np.quantile(scores.column("score").to_numpy(), lost, method="lower"))
+        max_toxicity = float(np.quantile(scores.column("toxicity").to_numpy(), 1 - lost, method="higher"))
+    return Rules(counts.log_ratios(every).astype(np.float32), counts.toxicity(every).astype(np.float32), min_score, max_toxicity)
 
 
 def _repeated_words(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -144,18 +243,24 @@ def _repeated_words(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return w.sums(covered, starts)
 
 
-def _judge(texts: list[bytes], ratios: np.ndarray, min_score: float) -> dict[str, np.ndarray]:
-    """Statistics, score and verdict of each text."""
+def _fails(n_words: np.ndarray, n_repeat_words: np.ndarray) -> np.ndarray:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
+
+
+def _judge(texts: list[bytes], rules: Rules) -> dict[str, np.ndarray]:
+    """Statistics, scores and verdict of each text."""
     hashes, starts = w.word_hashes(texts)
     data = np.frombuffer(b"".join(texts), np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
     total, grams = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-    for found, gram_starts in _gram_buckets(hashes, starts, len(ratios)):
-        total += w.sums(ratios[found], gram_starts)
+    for width, (found, gram_starts) in enumerate(_gram_buckets(hashes, starts, len(rules.ratios)), 1):
+        total += w.sums(rules.ratios[found], gram_starts)
         grams += np.diff(gram_starts)
+        if width == 1:
+            toxicity = _worst_words(rules.toxicity[found], found, gram_starts)
     n_words, n_repeat_words, score = np.diff(starts), _repeated_words(hashes, starts), total / np.maximum(grams, 1)
-    failed = (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
+    failed = _fails(n_words, n_repeat_words)
     return {
         "n_words": n_words,
         "word_chars": w.sums((_FIRST_BYTES & ~_SPACES)[data], bounds),
@@ -163,38 +268,39 @@ def _judge(texts: list[bytes], ratios: np.ndarray, min_score: float) -> dict[str
         "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64),
         "n_repeat_words": n_repeat_words,
         "score": score,
+        "toxicity": toxicity,
         "base_failed": failed,
-        "kept": ~failed & (score >= min_score),
+        "kept": ~failed & (score >= rules.min_score) & (toxicity <= rules.max_toxicity),
     }
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per text of ``docs`` (doc_id, text) with its statistics and whether it is kept.
 
     Words are runs of characters other than ASCII white space.  ``base_failed``: fewer
     than 50 words, or over half of them in three-word runs that the text repeats.
-    ``kept``: not failed and a score of ``min_score`` or more.  Null and empty texts have
+    ``kept``: not failed, and score and toxicity within what trusted texts have.  Null and empty texts have
     no words and fail.  Repeated rows are judged one by one and alike.  Labels that are
     null or name no text of ``docs`` don't count; without trusted texts all score zero.
     """
-    table = docs.sparkSession.sparkContext.broadcast(gram_log_ratios(docs, trusted_ids(labels)))
+    rules = docs.sparkSession.sparkContext.broadcast(learn_rules(docs, labels))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in w.text_chunks(batch):
-                found = _judge(texts, table.value, min_score)
+                found = _judge(texts, rules.value)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(judge, _JUDGED)
 
 
-def keep_good_texts(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_good_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns; nothing is shuffled."""
-    table = docs.sparkSession.sparkContext.broadcast(gram_log_ratios(docs, trusted_ids(labels)))
+    rules = docs.sparkSession.sparkContext.broadcast(learn_rules(docs, labels))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in w.text_chunks(batch):
-                yield part.filter(pa.array(_judge(texts, table.value, min_score)["kept"]))
+                yield part.filter(pa.array(_judge(texts, rules.value)["kept"]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -49,6 +49,12 @@ def test_quality_score_on_held_out_labels(spark, mid_folder):
     assert sum(row["kept"] for row in rows if row["quality"] == 1) > 0.98 * len(good)
 
 
+def test_most_held_out_toxic_texts_are_dropped(spark, mid_folder):
+    docs, labels = read_table(spark, mid_folder, "documents"), read_table(spark, mid_folder, "labels")
+    rows = quality.judge_quality(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1 and toxic = 1"), "doc_id").collect()
+    assert len(rows) > 10 and sum(row["kept"] for row in rows) < 0.4 * len(rows)
+
+
 def test_clean_texts_with_many_unlabelled_copies_are_kept(spark, mid_folder):
     docs, labels = read_table(spark, mid_folder, "documents").select("doc_id", "text"), read_table(spark, mid_folder, "labels")
     good = docs.join(labels.where("quality = 1 and toxic = 0"), "doc_id").where("length(text) between 1000 and 3000").orderBy("doc_id")

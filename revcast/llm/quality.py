@@ -74,27 +74,27 @@ def _digests(texts: list[bytes]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(text) - (1 << 63) for text in texts]
 
 
-def _one_of_each(docs: DataFrame, trusted: np.ndarray, toxic: np.ndarray) -> DataFrame:
-    """Texts of ``docs`` with a digest and a label (1: trusted, 2: toxic, 0: neither), placed by digest.
+def _with_copies_together(docs: DataFrame, trusted: np.ndarray, toxic: np.ndarray) -> DataFrame:
+    """Texts of ``docs`` with a digest; all rows of one text are in one partition.
 
-    Each task passes a text on once for each label, so that even a large group of copies
-    leaves few rows for the task that gets them all.
+    Only texts that have copies are moved.  Each task passes such a text on once for each
+    label, so that even a large group of copies leaves few rows for the task that gets them all.
     """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[tuple[int, int]] = set()
+        met: set[tuple[int, bool, bool]] = set()
         for batch in batches:
-            for part, texts in w.text_chunks(batch):
-                digests, label = _digests(texts), np.where(_is_in(part, toxic), 2, _is_in(part, trusted))
-                new = []
-                for i, key in enumerate(zip(digests, label.tolist(), strict=True)):
-                    if key not in met:
-                        met.add(key)
-                        new.append(i)
-                columns = [part.column("text").cast(pa.string()), pa.array(digests, pa.int64()), pa.array(label, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["text", "digest", "label"]).take(pa.array(new, pa.int64()))
+            new = []
+            for i, key in enumerate(zip(batch.column("digest").to_pylist(), _is_in(batch, trusted).tolist(), _is_in(batch, toxic).tolist(), strict=True)):
+                if key not in met:
+                    met.add(key)
+                    new.append(i)
+            yield batch.take(pa.array(new, pa.int64()))
 
-    return docs.mapInArrow(pick, "text string, digest bigint, label bigint").repartition("digest")
+    docs = docs.where("text is not null").withColumn("digest", F.xxhash64("text"))
+    copied = F.broadcast(docs.groupBy("digest").count().where("count > 1").select("digest"))
+    alone, copies = (docs.join(copied, "digest", how).select(docs.columns) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(copies.mapInArrow(pick, copies.schema).repartition("digest"))
 
 
 def _first(digests: np.ndarray, met: set[int]) -> np.ndarray:
@@ -147,8 +147,8 @@ def count_grams(docs: DataFrame, trusted: np.ndarray, toxic: np.ndarray, buckets
         for batch in batches:
             for part, texts in w.text_chunks(batch):
                 hashes, starts = w.word_hashes(texts)
-                digests, label = part.column("digest").to_numpy(), part.column("label").to_numpy()
-                new = [_first(digests, met[0]), label == 1, label == 2]
+                digests = part.column("digest").to_numpy()
+                new = [_first(digests, met[0]), _is_in(part, trusted).copy(), _is_in(part, toxic).copy()]
                 for kind in (1, 2):
                     new[kind][new[kind]] = _first(digests[new[kind]], met[kind])
                 for width, (grams, gram_starts) in enumerate(_gram_buckets(hashes, starts, buckets), 1):
@@ -163,7 +163,7 @@ def count_grams(docs: DataFrame, trusted: np.ndarray, toxic: np.ndarray, buckets
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *totals[:, found])], ["bucket", *names])
 
     schema = ", ".join(f"{name} bigint" for name in ["bucket", *names])
-    rows = _one_of_each(docs, trusted, toxic).mapInArrow(count, schema).groupBy("bucket").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    rows = _with_copies_together(docs, trusted, toxic).mapInArrow(count, schema).groupBy("bucket").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     counts = np.zeros((4, buckets + 1), np.int64)
     counts[:, rows.column("bucket").to_numpy()] = [rows.column(name).to_numpy() for name in names]
     return GramCounts(counts[:, :buckets], *counts[2:, buckets].tolist())

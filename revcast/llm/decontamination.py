@@ -6,7 +6,7 @@
    and back, and the sum of these products gives the space.  The items are weighted in,
    so that each has a direction of its own however rare its words are.
 3. Windows of two passages are compared with the items in that space.  Candidates have
-   enough of an item's weight and a cosine to match.
+   enough of an item's weight; a word counts once a passage, however often it repeats.
 4. A candidate is a leak if its longest common subsequence with the item holds nearly all
    of the item's words, or most of them and also those of its answer.
 """
@@ -30,8 +30,8 @@ PASSAGE_WORDS = 64
 LATENT_DIMS, SPACE_PASSAGES = 256, 224
 #: Words in more than this share of the texts are left out of the vectors (not out of the later checks).
 STOP_SHARE, STOP_TEXTS = 0.05, 20
-#: Least share of an item's weight in a window, and least cosine, of a candidate.
-MIN_WEIGHT, MIN_COSINE = 0.4, 0.3
+#: Least share of an item's weight in a window that makes it a candidate.
+MIN_WEIGHT = 0.4
 #: Shares of an item's words that a leak keeps in order: without and with its answer; and of the answer.
 VERBATIM, PARAPHRASED, ANSWERED = 0.85, 0.6, 0.8
 #: Words at an item's end that count as its answer when it has none of its own.
@@ -222,7 +222,7 @@ def check_candidate(item: Item, words: np.ndarray) -> tuple[float, int]:
 
 def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.ndarray]], weights: np.ndarray) -> DataFrame:
     """Leaks of the items that ``queries`` (item number, codes of a passage of it) stand for."""
-    vectors = np.stack([np.bincount(words, minlength=len(weights))[:-1] * weights[:-1] for _, words in queries]).astype(float)
+    vectors = np.stack([(np.bincount(words, minlength=len(weights)) > 0)[:-1] * weights[:-1] for _, words in queries]).astype(float)
     space = latent_space(coded, weights, vectors)
     latent = (vectors @ space).astype(np.float32)
     norms = np.linalg.norm(latent, axis=1)
@@ -236,6 +236,7 @@ def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.nda
                 (at,) = np.nonzero(weights[codes])
                 if not len(at):
                     continue
+                at = at[np.sort(np.unique(passage[at] * len(weights) + codes[at], return_index=True)[1])]
                 begins = np.flatnonzero(np.diff(passage[at], prepend=-1))
                 cells = passage[at][begins]
                 owner = np.searchsorted(starts, at[begins], side="right") - 1
@@ -243,8 +244,7 @@ def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.nda
                 joined = np.flatnonzero((np.diff(cells) == 1) & (np.diff(owner) == 0))
                 windows = sums.copy()
                 windows[joined] += sums[joined + 1]
-                products = windows @ latent.T
-                enough = (products >= MIN_WEIGHT * norms**2) & (products >= MIN_COSINE * norms * np.linalg.norm(windows, axis=1)[:, None])
+                enough = windows @ latent.T >= MIN_WEIGHT * norms**2
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 for window, query in zip(*np.nonzero(enough), strict=True):
                     row, item = owner[window], items[of_query[query]]

@@ -144,6 +144,17 @@ def test_leaks_are_found_and_clean_texts_left(spark, mid_folder):
     assert len({doc_id for doc_id, _ in found - planted - paraphrased}) <= 2
 
 
+def test_items_beside_repeated_words_are_found(spark, mid_folder):
+    docs, benchmark = read_table(spark, mid_folder, "documents").select("doc_id", "text"), read_table(spark, mid_folder, "benchmark")
+    items = {row["item_id"]: row["text"] for row in benchmark.collect()}
+    used = Counter(word for text in items.values() for word in set(text.lower().split()) if word.isalpha() and len(word) > 6)
+    rare = sorted(word for word, n in used.items() if n == 1)
+    rows = [(2_000_000 + item_id, f"{f'{rare[i % len(rare)]} ' * 200}\n{text}\n{f'{rare[i % len(rare)]} ' * 200}") for i, (item_id, text) in enumerate(items.items(), 1)]
+    more = docs.unionByName(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = {(row["doc_id"], row["item_id"]) for row in decontamination.find_leaks(more, benchmark).collect()}
+    assert {(2_000_000 + item_id, item_id) for item_id in items} <= found
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(1)
     for _ in range(200):

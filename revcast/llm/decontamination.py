@@ -8,7 +8,8 @@
 3. Windows of two passages are compared with the items in that space.  Candidates have
    enough of an item's weight; a word counts once a passage, however often it repeats.
 4. A candidate is a leak if its longest common subsequence with the item holds nearly all
-   of the item's words, or most of them and also those of its answer.
+   of the item's words, or most of them and also those of its answer.  Of a long item, one
+   passage is enough.
 """
 
 from __future__ import annotations
@@ -220,16 +221,24 @@ def check_candidate(item: Item, words: np.ndarray) -> tuple[float, int]:
     return best
 
 
+def item_passages(words: np.ndarray) -> list[np.ndarray]:
+    """An item's words, or of a long item passages that overlap by half or more, so that a copied part holds a whole one."""
+    last = max(0, len(words) - PASSAGE_WORDS)
+    starts = np.linspace(0, last, 1 - (-last // (PASSAGE_WORDS // 2))).astype(int)
+    return [words[start : start + PASSAGE_WORDS] for start in starts]
+
+
 def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.ndarray]], weights: np.ndarray) -> DataFrame:
     """Leaks of the items that ``queries`` (item number, codes of a passage of it) stand for."""
     vectors = np.stack([(np.bincount(words, minlength=len(weights)) > 0)[:-1] * weights[:-1] for _, words in queries]).astype(float)
     space = latent_space(coded, weights, vectors)
     latent = (vectors @ space).astype(np.float32)
     norms = np.linalg.norm(latent, axis=1)
-    shared = coded.sparkSession.sparkContext.broadcast((items, [item for item, _ in queries], weights, space, latent, norms))
+    parts = [Item(items[item].item_id, words.tolist(), []) if len(words) < len(items[item].words) else None for item, words in queries]
+    shared = coded.sparkSession.sparkContext.broadcast((items, [item for item, _ in queries], parts, weights, space, latent, norms))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, of_query, weights, space, latent, norms = shared.value
+        items, of_query, parts, weights, space, latent, norms = shared.value
         for batch in batches:
             doc_ids, found = batch.column("doc_id"), []
             for first_row, codes, starts, passage in _passages(batch.column("words")):
@@ -253,6 +262,9 @@ def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.nda
                     low = max(0, place - margin)
                     words = codes[starts[row] : starts[row + 1]][low : place + 2 * PASSAGE_WORDS + margin]
                     share, start = check_candidate(item, words)
+                    if not share and (part := parts[query]):
+                        share, start = check_candidate(part, words)
+                        share *= len(part.words) / len(item.words)
                     key = first_row + int(row), of_query[query]
                     if share > best.get(key, (0.0, 0))[0]:
                         best[key] = share, int(low + start)
@@ -270,7 +282,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row per document and item: doc_id, item_id, first_word (about where it starts) and
     overlap, the share of the item's words found in order.  Null and empty texts have no
     leaks and null or empty items are found nowhere; without items the result is empty.
-    Items of over 64 words are searched by passages and checked as a whole.
+    Items of over 64 words are searched by passages; one passage found is a leak.
     """
     spark = docs.sparkSession
     items, codes = load_items(benchmark)
@@ -282,8 +294,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weights = word_weights(coded, items, len(codes))
     queries = []
     for number, item in enumerate(items):
-        parts = -(-len(item.words) // PASSAGE_WORDS)
-        queries += [(number, part) for part in np.array_split(item.words, parts)]
+        queries += [(number, part) for part in item_passages(item.words)]
     queries = [(number, words) for number, words in queries if weights[words].any()]
     leaks = spark.createDataFrame([], _LEAKS)
     for start in range(0, len(queries), SPACE_PASSAGES):

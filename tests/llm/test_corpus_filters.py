@@ -155,6 +155,14 @@ def test_items_beside_repeated_words_are_found(spark, mid_folder):
     assert {(2_000_000 + item_id, item_id) for item_id in items} <= found
 
 
+def test_a_passage_copied_from_a_long_item_is_a_leak(spark):
+    words, fill = [f"word{i}" for i in range(300)], " ".join(f"filler{i}" for i in range(150))
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    rows = [(start, f"{fill} {' '.join(words[start : start + 100])} {fill}") for start in range(0, 201, 10)] + [(999, f"{fill} {' '.join(words[:20])} {fill}")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert {row["doc_id"] for row in found} == set(range(0, 201, 10))
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(1)
     for _ in range(200):

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revcast.io import new_run_dir, read_table
-from revcast.llm import decontamination, packing, personal_data, quality, section_tokens, sharding, similar_texts, token_files, warc
+from revcast.llm import (
+    centroids, decontamination, near_vectors, packing, personal_data, quality, section_tokens, sharding, similar_texts, source_divergence, token_files, warc,
+)
 from revcast.llm.tokens import default_tokenizer
 
 
@@ -58,3 +60,18 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data.report_personal_data(read_table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Divergence of the sources of documents within each language, and the terms that set each apart."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every usable embedding."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95 or more."""
+    return near_vectors.link_vectors(read_table(spark, folder, "embeddings"))

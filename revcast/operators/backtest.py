@@ -47,7 +47,7 @@ def fit_fold_forests(matrix: DataFrame, folds: DataFrame, k: int,
 
     def fit(f: int) -> tuple[int, VectorForest]:
         train = fold_rows(matrix, folds, f, "train", keys).withColumn("targets", scale(F.col("targets")))
-        return f, fit_forest(train, trees=trees, seed=seed, **forest_args)
+        return f, fit_forest(train, trees=trees, seed=seed, parallelism=1, **forest_args)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(wanted)))) as pool:
         return dict(pool.map(fit, wanted))
@@ -84,7 +84,7 @@ def backtest_predictions(matrix: DataFrame, folds: DataFrame, k: int,
 
     def run(f: int):
         train = fold_rows(matrix, folds, f, "train", keys).withColumn("targets", scale(F.col("targets")))
-        model = fit_forest(train, trees=trees, seed=seed, **forest_args)
+        model = fit_forest(train, trees=trees, seed=seed, parallelism=1, **forest_args)
         return f, model, predict_fold(matrix, folds, f, model, invert, keys)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:

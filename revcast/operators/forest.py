@@ -1,12 +1,15 @@
 """A multi-output random forest on Spark MLlib.
 
-MLlib's ``RandomForestRegressor`` fits a scalar label.  To forecast all 90 steps
-with one set of splits, the forest is fit on a scalar summary of the target
-vector (its mean) with ``leafCol`` set, and every (tree, leaf) then stores the
-element-wise mean of the target vectors of the training rows that reach it: the
-leaf table.  A prediction joins a row's leaves to the leaf table and averages
-the vectors over trees.  This is the forest read as an adaptive weighting of
-training rows (Meinshausen, Quantile Regression Forests, JMLR 2006), so every
+MLlib's ``RandomForestRegressor`` fits a scalar label.  To let all 90 steps choose
+the splits, the trees are fit in groups, each on a random projection of the target
+vectors.  Its variance is on average the variance summed over all steps, so over the
+groups the splits reduce the error of every step (Joly, Geurts and Wehenkel, Random
+forests with random projections of the output space, ECML PKDD 2014).
+
+Every (tree, leaf) then stores the element-wise mean of the target vectors of the
+training rows that reach it: the leaf table.  A prediction joins a row's leaves to the
+leaf table and averages the vectors over trees.  This is the forest read as an adaptive
+weighting of training rows (Meinshausen, Quantile Regression Forests, JMLR 2006), so every
 predicted step lies between the least and greatest training target of that step.
 
 Both the fit and the leaf-table aggregation are Spark jobs; the driver only
@@ -16,7 +19,9 @@ bootstrap samples, as a scikit-learn style random forest does.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -29,17 +34,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from revcast import FEATURES, HORIZON
+from revcast.io import cut_lineage
 
 TREES = 300
 SEED = 42
 MAX_DEPTH = 30
 """MLlib's own limit; trees grow until their leaves hold one target."""
-MAX_BINS = 64
-"""Split candidates per input, at even quantiles of its values."""
-MAX_MEMORY_MB = 2048
-KEYED_PARTITIONS = 8
-"""Partitions of a matrix with many series.  Fixed, since bootstrap samples depend on them."""
-VERSION = 2
+MAX_BINS = 512
+"""Split candidates per input, at even quantiles, for a matrix of many series.  One series has a candidate for each value."""
+GROUPS = 5
+"""Groups of trees; each is fit on its own projection of the targets."""
+PARALLEL_GROUPS = 5
+"""Groups fit at the same time when a single forest is fit."""
+MAX_MEMORY_MB = 1024
+PARTITION_ROWS = 1000
+"""Rows of a partition, about.  Bootstrap samples depend on the partitions, so their number follows from the rows alone."""
+VERSION = 3
 """Raised when the same parameters start to give another forest, so that older ones aren't served."""
 BROADCAST_ROWS = 1_000_000
 """Most (test row, tree) pairs that a fold's scoring broadcasts."""
@@ -48,36 +58,53 @@ BROADCAST_LEAF_BYTES = 256 << 20
 
 
 class JvmForest:
-    """A fitted MLlib forest held on the JVM side.
+    """Fitted MLlib forests, one for each group of trees, held on the JVM side.
 
     PySpark's ``RandomForestRegressionModel`` wrapper builds a Python object and
     copies params for every tree when it is created and again on each
     ``transform``; with hundreds of trees that is thousands of Py4J round trips
-    per fit, more than the fit itself.  This handle keeps the model in the JVM
-    and calls its ``transform``, ``save`` and ``featureImportances`` directly.
+    per fit, more than the fit itself.  This handle keeps the models in the JVM
+    and calls their ``transform`` and ``save`` directly.
     """
 
-    def __init__(self, jmodel):
-        self._j = jmodel
+    def __init__(self, jmodels: list):
+        self._groups = jmodels
 
     @staticmethod
-    def fit(estimator: RandomForestRegressor, data: DataFrame) -> "JvmForest":
-        estimator._transfer_params_to_java()
-        return JvmForest(estimator._java_obj.fit(data._jdf))
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return DataFrame(self._j.transform(df._jdf), df.sparkSession)
+    def fit(estimators: list[RandomForestRegressor], data: DataFrame, parallelism: int) -> "JvmForest":
+        def fit_group(estimator: RandomForestRegressor):
+            estimator._transfer_params_to_java()
+            return estimator._java_obj.fit(data._jdf)
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return JvmForest(list(pool.map(fit_group, estimators)))
+
+    def leaves_of(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``_leaves``: the leaf that each row reaches in every tree, group by group."""
+        reached = df
+        for group, model in enumerate(self._groups):
+            model.setLeafCol(f"_leaf{group}")
+            model.setPredictionCol(f"_mean{group}")
+            reached = DataFrame(model.transform(reached._jdf), df.sparkSession)
+        leaves = F.concat(*[vector_to_array(f"_leaf{group}") for group in range(len(self._groups))])
+        return reached.select(*df.columns, leaves.alias("_leaves"))
 
     def save(self, path: str) -> None:
-        self._j.write().save(path)
+        for group, model in enumerate(self._groups):
+            model.write().save(f"{path}/group-{group}")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "JvmForest":
         jvm = spark.sparkContext._jvm
-        return JvmForest(jvm.org.apache.spark.ml.regression.RandomForestRegressionModel.load(path))
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        groups = len(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder))
+        read = jvm.org.apache.spark.ml.regression.RandomForestRegressionModel.load
+        return JvmForest([read(f"{path}/group-{group}") for group in range(groups)])
 
     def feature_importances(self) -> list[float]:
-        return list(self._j.featureImportances().toArray())
+        """Importances of all inputs; each group counts by its number of trees."""
+        trees = [model.getNumTrees() for model in self._groups]
+        return np.average([list(model.featureImportances().toArray()) for model in self._groups], axis=0, weights=trees).tolist()
 
 
 class LeafLookup:
@@ -161,36 +188,45 @@ def _elementwise_mean(col: str) -> Column:
     return vector_to_array(Summarizer.mean(array_to_vector(F.col(col))))
 
 
+def projections(groups: int, outputs: int, seed: int) -> list[list[float]]:
+    """Random weights of the ``outputs`` for each group, the same for the same seed."""
+    return np.random.default_rng(seed).normal(size=(groups, outputs)).tolist()
+
+
 def fit_forest(rows: DataFrame, target: str = "targets", trees: int = TREES, seed: int = SEED,
-               max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,
-               features: Sequence[str] = FEATURES, outputs: int = HORIZON) -> VectorForest:
+               max_depth: int = MAX_DEPTH, max_bins: int | None = None,
+               features: Sequence[str] = FEATURES, outputs: int = HORIZON, groups: int = GROUPS,
+               parallelism: int = PARALLEL_GROUPS) -> VectorForest:
     """Fit one forest with shared splits for every element of the ``target`` array.
 
-    ``rows`` holds the feature columns and ``target`` (array<double>, same length
-    on every row).  Partitions and their order are fixed first, so the bootstrap
-    samples, and the forest, repeat for the same input and seed.  One series has a
-    row per date and fits one partition, which spares merging each node's split
-    statistics; many series are spread over ``KEYED_PARTITIONS`` by date and country.
+    ``rows`` holds the feature columns and ``target`` (array<double>, ``outputs``
+    elements on every row).  Partitions and their order are fixed first, so the bootstrap
+    samples, and the forest, repeat for the same input and seed.  Without ``max_bins``
+    one series can split at each of its values, and many series at ``MAX_BINS`` quantiles.
     The leaf table is checkpointed so later scoring does not refit anything.
     """
     order = [c for c in ("date", "country") if c in rows.columns]
-    spread = rows.repartition(KEYED_PARTITIONS, *order) if "country" in order else rows.repartition(1)
-    stable = spread.sortWithinPartitions(*order) if order else spread
-    data = (
-        _assembled(stable, features)
-        .select("_x", F.col(target).alias("_y"))
-        .withColumn("_label", F.aggregate("_y", F.lit(0.0), lambda a, v: a + v) / F.size("_y"))
-        .cache()
-    )
-    rf = RandomForestRegressor(
-        featuresCol="_x", labelCol="_label", leafCol="_leaf", numTrees=trees, seed=seed,
-        maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all",
-        minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0, maxMemoryInMB=MAX_MEMORY_MB,
-    )
-    model = JvmForest.fit(rf, data)
-    reached = model.transform(data).select(
-        F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"), "_y"
-    )
+    rows = cut_lineage(_assembled(rows, features).select("_x", F.col(target).alias("_y"), *order))
+    count = rows.count()
+    partitions = max(1, math.ceil(count / PARTITION_ROWS))
+    stable = rows.repartition(partitions, *order).sortWithinPartitions(*order) if order else rows
+    groups = min(groups, trees)
+    labels = [
+        F.aggregate(F.zip_with("_y", F.lit(weights), lambda y, weight: y * weight), F.lit(0.0), lambda a, v: a + v).alias(f"_label{group}")
+        for group, weights in enumerate(projections(groups, outputs, seed))
+    ]
+    data = stable.select("_x", "_y", *labels).cache()
+    candidates = max_bins or (MAX_BINS if "country" in order else max(2, count))
+    estimators = [
+        RandomForestRegressor(
+            featuresCol="_x", labelCol=f"_label{group}", leafCol="_leaf", numTrees=trees // groups + (group < trees % groups), seed=seed + group,
+            maxDepth=max_depth, maxBins=candidates, featureSubsetStrategy="all",
+            minInstancesPerNode=1, bootstrap=True, subsamplingRate=1.0, maxMemoryInMB=MAX_MEMORY_MB,
+        )
+        for group in range(groups)
+    ]
+    model = JvmForest.fit(estimators, data, parallelism)
+    reached = model.leaves_of(data.select("_x", "_y")).select(F.posexplode("_leaves").alias("tree", "leaf"), "_y")
     leaves = reached.groupBy(
         F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")
     ).agg(_elementwise_mean("_y").alias("mean_target")).checkpoint(eager=True)
@@ -217,7 +253,7 @@ def predict(forest: VectorForest, rows: DataFrame, keys: Sequence[str], method:
         raise ValueError(f"unknown method {method!r}")
     columns = dict.fromkeys([*keys, *forest.features])  # a key may be a feature too
     data = _assembled(rows.select(*columns), forest.features)
-    reached = forest.trees.transform(data).select(*keys, vector_to_array("_leaf").alias("_leaves"))
+    reached = forest.trees.leaves_of(data).select(*keys, "_leaves")
     if method == "broadcast" or (method == "auto" and forest.leaf_bytes() <= BROADCAST_LEAF_BYTES):
         return _predict_broadcast(forest, reached, keys)
     exploded = reached.select(*keys, F.posexplode("_leaves").alias("tree", "leaf")).select(

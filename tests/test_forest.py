@@ -193,3 +193,27 @@ def test_incremental_load_equals_one_shot_ingest(spark, mid_folder):
     assert loaded.count() == once.count()
     assert loaded.select("source_path", "row_in_file").distinct().count() == loaded.count()
     assert loaded.exceptAll(once.select(*loaded.columns)).count() == 0
+
+
+def test_every_value_of_one_series_can_be_a_split(spark):
+    """Two targets that change at each of 600 values: only leaves of one value fit them all."""
+    order = random.Random(9).sample(range(600), 600)
+    rows = [(dt.date(2020, 1, 1) + dt.timedelta(days=i), float(v), *[0.0] * 4, 1, 1, [float(v % 2), float(v)]) for i, v in enumerate(order)]
+    matrix = spark.createDataFrame(rows, ["date", *FEATURES, "targets"])
+    model = forest.fit_forest(matrix, trees=5, outputs=2)
+    coarse = forest.fit_forest(matrix, trees=5, outputs=2, max_bins=64)
+    assert model.leaves.count() > 1.5 * coarse.leaves.count()
+
+
+def test_splits_follow_single_steps_not_only_their_mean(spark):
+    """The mean of these targets is constant, so only a look at single steps tells the two halves apart."""
+    rng = random.Random(10)
+    rows = []
+    for i in range(300):
+        side = i % 2
+        rows.append((dt.date(2020, 1, 1) + dt.timedelta(days=i), float(side), *[rng.random() for _ in range(4)], 1, 1, [10.0 * side] * 45 + [10.0 - 10.0 * side] * 45))
+    matrix = spark.createDataFrame(rows, ["date", *FEATURES, "targets"])
+    model = forest.fit_forest(matrix, trees=TREES)
+    for row in forest.predict(model, matrix, [FEATURES[0], "date"]).collect():
+        assert row["predictions"][0] == pytest.approx(10 * row[FEATURES[0]], abs=0.5)
+    assert forest.top_driver(model, spark).first()["top_driver"] == FEATURES[0]

@@ -134,5 +134,9 @@ def invert_unfloored(p: Column) -> Column:
     return evaluation.invert_log(p, floor=False)
 
 
+def invert_floored(p: Column) -> Column:
+    return evaluation.invert_log(p, floor=True)
+
+
 def identity(p: Column) -> Column:
     return p

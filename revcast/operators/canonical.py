@@ -149,13 +149,14 @@ def union_all_sources(transactions: DataFrame, parsed_records: DataFrame) -> Dat
     )
 
 
-def report_lines(invoice_lines: DataFrame) -> DataFrame:
+def report_lines(invoice_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Lines the revenue reports count.
 
     Data-file lines (top-level ``.json`` / ``.csv`` in ``incoming/``), each
     (source_path, row_in_file) once, aliases merged, with their sale date; lines
     whose parts form no calendar date are left out, lines with a missing part
-    keep a null date.  Fetch status is not consulted.
+    keep a null date.  Fetch status is not consulted.  ``extra`` names further
+    columns to pass on.
 
     Rows equal in (source_path, row_in_file) are whole-row copies, so the copies
     are removed with ``distinct`` over the columns the reports read: a hash
@@ -164,11 +165,11 @@ def report_lines(invoice_lines: DataFrame) -> DataFrame:
     """
     lines = (
         invoice_lines.where(is_data_file(F.col("source_path")))
-        .select(*REPORT_COLUMNS)
+        .select(*REPORT_COLUMNS, *extra)
         .distinct()
     )
     merged = lines.select(
-        "source_path", "row_in_file", "country", "invoice",
+        "source_path", "row_in_file", "country", "invoice", *extra,
         merged_price(F.col("price"), F.col("total_price")).alias("price"),
         F.coalesce("times_viewed", "timesviewed").alias("times_viewed"),
         "year", "month", "day",

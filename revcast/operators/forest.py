@@ -40,14 +40,14 @@ TREES = 300
 SEED = 42
 MAX_DEPTH = 30
 """MLlib's own limit; trees grow until their leaves hold one target."""
-MAX_BINS = 512
+MAX_BINS = 64
 """Split candidates per input, at even quantiles, for a matrix of many series.  One series has a candidate for each value."""
 GROUPS = 5
 """Groups of trees; each is fit on its own projection of the targets."""
 PARALLEL_GROUPS = 5
 """Groups fit at the same time when a single forest is fit."""
 MAX_MEMORY_MB = 1024
-PARTITION_ROWS = 1000
+PARTITION_ROWS = 5000
 """Rows of a partition, about.  Bootstrap samples depend on the partitions, so their number follows from the rows alone."""
 VERSION = 3
 """Raised when the same parameters start to give another forest, so that older ones aren't served."""

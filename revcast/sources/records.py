@@ -31,19 +31,20 @@ def _present(c: Column) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical typed columns of each landing record, and why it is rejected (null: it is not).
 
     Each (source_path, record_no) is taken once; rows equal in those columns are
     whole-row copies, so ``distinct`` removes them with a hash aggregate.  ``reason`` is
-    ``not_object`` or ``impossible_date``.
+    ``not_object`` or ``impossible_date``.  ``keep`` names further columns of the records to pass on.
     """
-    once = records.select("source_path", "record_no", "payload").distinct()
+    once = records.select("source_path", "record_no", *keep, "payload").distinct()
     text = F.trim(F.col("payload"))
     keys = [f"k{i}" for i in range(len(PAYLOAD_KEYS))]
     parsed = once.select(
         "source_path",
         "record_no",
+        *keep,
         json_object(text).isNotNull().alias("_object"),
         F.json_tuple(text, *PAYLOAD_KEYS).alias(*keys),
     )
@@ -52,6 +53,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     typed = parsed.select(
         "source_path",
         "record_no",
+        *keep,
         "_object",
         v["country"].alias("country"),
         whole_number(v["customer_id"], "bigint").alias("customer_id"),
@@ -69,7 +71,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         "date", sale_date(F.col("year"), F.col("month"), F.col("day"))
     ).withColumn("_status", date_status(F.col("year"), F.col("month"), F.col("day")))
     reason = F.when(~F.col("_object"), "not_object").when(F.col("_status") == "impossible", "impossible_date")
-    return dated.select(*LINE_COLUMNS, reason.alias("reason"))
+    return dated.select(*LINE_COLUMNS, *keep, reason.alias("reason"))
 
 
 def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

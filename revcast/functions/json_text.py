@@ -11,12 +11,14 @@ _NUMBER = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 def json_object(text: Column) -> Column:
     """``text`` as a VARIANT if it is one JSON object from end to end, else null.
 
-    Parsers stop behind the first value.  Text that follows it can't be valid both
-    inside of an array and inside of an object, so both are tried.
+    Parsers stop behind the first value.  So the text is read as the first element of an
+    array, and its own hash as the second: whatever else follows the object keeps the hash
+    from standing there.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    value = F.try_variant_get(wrapped, "$.v", "variant")
+    mark = F.hex(F.xxhash64(text))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    value = F.try_variant_get(marked, "$[0]", "variant")
+    alone = F.try_variant_get(marked, "$[1]", "string") == mark
     return F.when(alone & F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False)), value)
 
 

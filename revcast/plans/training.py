@@ -59,10 +59,13 @@ def _input_stamp(spark: SparkSession, folder: str) -> str:
     return f"{fs.getFileStatus(path).getModificationTime()}:{summary.getLength()}:{summary.getFileCount()}"
 
 
+def _where(folder: str) -> str:
+    return os.path.abspath(folder) if "://" not in folder else folder.rstrip("/")
+
+
 def _store_key(spark: SparkSession, folder: str, *params) -> str:
-    where = os.path.abspath(folder) if "://" not in folder else folder
     fit = (forest.VERSION, forest.MAX_DEPTH, forest.MAX_BINS, forest.SEED)
-    text = "|".join([where, _input_stamp(spark, folder), *map(str, fit + params)])
+    text = "|".join([_where(folder), _input_stamp(spark, folder), *map(str, fit + params)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -172,18 +175,27 @@ def pooled_country_forecaster(spark: SparkSession, folder: str, k: int = SERVICE
 
 # -- audit records ---------------------------------------------------------------------------
 
+AUDIT_SCHEMA = "run_stamp string, audit_name string, avg_rmse double, folder string, input_stamp string"
+
+
 def append_backtest_audit(spark: SparkSession, audit_dir: str, run_ts: _dt.datetime,
-                          scores: DataFrame) -> None:
-    """Append one record (run stamp, audit name, plain mean RMSE) for a training run."""
+                          scores: DataFrame, folder: str) -> None:
+    """Append one record (run stamp, audit name, plain mean RMSE) for a training run on ``folder`` as it is now."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
     record = scores.agg(F.avg("rmse").alias("avg_rmse")).select(
-        fc.run_stamp(ts).alias("run_stamp"), fc.backtest_audit_name(ts).alias("audit_name"), "avg_rmse"
+        fc.run_stamp(ts).alias("run_stamp"), fc.backtest_audit_name(ts).alias("audit_name"), "avg_rmse",
+        F.lit(_where(folder)).alias("folder"), F.lit(_input_stamp(spark, folder)).alias("input_stamp"),
     )
     record.coalesce(1).write.mode("append").json(audit_dir)
 
 
-def read_backtest_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
-    return spark.read.schema("run_stamp string, audit_name string, avg_rmse double").json(audit_dir)
+def read_backtest_audit(spark: SparkSession, audit_dir: str, folder: str) -> DataFrame:
+    """Records of all training runs on the lines that ``folder`` holds now."""
+    if not _exists(spark, audit_dir):
+        return spark.createDataFrame([], "run_stamp string, audit_name string, avg_rmse double")
+    records = spark.read.schema(AUDIT_SCHEMA).json(audit_dir)
+    mine = records.where((F.col("folder") == _where(folder)) & (F.col("input_stamp") == _input_stamp(spark, folder)))
+    return mine.select("run_stamp", "audit_name", "avg_rmse")
 
 
 # -- the service start-up run ----------------------------------------------------------------
@@ -209,7 +221,7 @@ def service_training(spark: SparkSession, folder: str, run_dir: str, audit_dir:
     scores, forests = log_target_backtest(matrix, k, trees)
     scores.write.mode("errorifexists").parquet(f"{run_dir}/folds")
     result = spark.read.parquet(f"{run_dir}/folds")
-    append_backtest_audit(spark, audit_dir, run_ts, result)
+    append_backtest_audit(spark, audit_dir, run_ts, result, folder)
     keep_model(spark, forests[k], model_path)
     return result.select("fold", "train_rows", "test_rows", "test_start", "test_end", "rmse")
 
@@ -224,11 +236,11 @@ def service_training_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backtest_audit_record(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of all service training runs; the service is trained first where it never was."""
+    """Records of all service training runs on the lines of ``folder``; the service is trained first where there is none."""
     audit_dir = f"{shared_dir(spark)}/audit/backtest"
-    if not _exists(spark, audit_dir):
+    if read_backtest_audit(spark, audit_dir, folder).isEmpty():
         service_training_run(spark, folder)
-    return read_backtest_audit(spark, audit_dir)
+    return read_backtest_audit(spark, audit_dir, folder)
 
 
 def production_path(spark: SparkSession, folder: str, k: int = SERVICE_FOLDS, trees: int = SERVICE_TREES,

@@ -21,11 +21,14 @@ _SCHEMA = "source_path string, record_no int, payload string, problem string"
 
 
 def split_file(path: str, content: str | None) -> list[str]:
-    """Records of one file as JSON text; a ValueError if it isn't of its form."""
+    """Records of one file as JSON text; a ValueError if it isn't of its form.
+
+    Numbers become the text that they were written as, so none is rounded or too large.
+    """
     if content is None:
         raise ValueError("no content")
     if path.endswith(".json"):
-        records = json.loads(content, parse_constant=_refuse)
+        records = json.loads(content, parse_constant=_refuse, parse_float=str, parse_int=str)
         if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
             raise ValueError("not an array of objects")
         return [json.dumps(record) for record in records]

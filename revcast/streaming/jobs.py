@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revcast.functions import scenarios as sc
+from revcast.io import cut_lineage
 from revcast.operators import canonical, forest
 from revcast.plans import scoring
 from revcast.sources import landing, records
@@ -184,15 +185,12 @@ def start_scenario_scoring(requests_stream: DataFrame, completions: DataFrame,
         once = batch.dropDuplicates(["request_id"])
         fresh = _new_only(once, spark, f"{out_dir}/records", batch_id, ["request_id"])
         fresh = _new_only(fresh, spark, f"{out_dir}/rejects", batch_id, ["request_id"])
-        requests = scoring.feature_rows(fresh)
-        answers = completions.join(fresh.select("request_id"), "request_id", "left_semi")
-        recs = scoring.forecast_records(
-            requests, scoring.score_with(model, requests), sc.summary_with_completions(fresh, answers)
-        )
-        recs.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
-        scoring.rejects_of(fresh).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
+        checked = cut_lineage(sc.check_requests(fresh, keep=("submitted_at",)))
+        scored = scoring.score_with(model, scoring.feature_rows(checked), scoring.CONTEXT)
+        scoring.forecast_records(scored, completions).write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
+        scoring.rejects_of(checked).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
         written = spark.read.parquet(f"{out_dir}/records/batch={batch_id}")
-        scoring.append_forecast_audit(written, fresh, f"{out_dir}/audit/batch={batch_id}", mode="overwrite")
+        scoring.append_forecast_audit(written, f"{out_dir}/audit/batch={batch_id}", mode="overwrite")
 
     writer = requests_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

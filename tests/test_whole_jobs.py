@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revcast import FEATURES
+from revcast.io import shared_dir
 from revcast.plans import batch, jobs, scoring, training
 
 DAYS = [dt.date(2021, 1, 1) + dt.timedelta(days=i) for i in range(230)]
@@ -70,6 +71,7 @@ def test_training_runs_keep_their_records_and_the_last_model(spark, folder):
     assert before < {row["run_stamp"] for row in after}
     assert all(row["audit_name"] == f"rmse used RFR after splits {row['run_stamp']}.json" for row in after)
     assert training.stored_version(spark, path) not in (None, model)
+    assert training.read_backtest_audit(spark, f"{shared_dir(spark)}/audit/backtest", f"{folder}/elsewhere").isEmpty()
 
 
 def test_scored_requests(spark, folder):
@@ -160,6 +162,13 @@ def test_numbers_and_objects_are_read_strictly(spark):
     assert [row[0] for row in rows] == [True, True] + [False] * 10
 
 
+def test_numbers_beyond_a_double_keep_their_record(spark, tmp_path):
+    """Made up for the test: a price that no double holds, an invoice number written as a number, and text that isn't JSON."""
+    files = [("a.json", '[{"price": 1e999, "invoice": 536365, "customer_id": 12.0, "year": 2021, "month": 3, "day": 1}, {"price": 2.50}]'), ("b.json", '[{"price": Infinity}]')]
+    lines = jobs.load_raw_files(spark.createDataFrame(files, "path string, content string"), str(tmp_path / "out")).orderBy("row_in_file").collect()
+    assert [(row["source_path"], row["row_in_file"], row["price"], row["invoice"], row["customer_id"]) for row in lines] == [("a.json", 1, None, "536365", 12), ("a.json", 2, 2.5, None, None)]
+
+
 def test_streamed_reports_do_not_depend_on_how_lines_arrive(spark, folder, tmp_path, monkeypatch):
     from revcast.streaming import jobs as streams
 

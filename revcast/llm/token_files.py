@@ -49,7 +49,8 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         above = (block - smallest).astype("<u4")
         width = int(np.partition(above, kth := (len(above) - 1) * PACKED_PERCENT // 100)[kth]).bit_length()
         (outside,) = np.nonzero(above >> np.uint32(width)) if width < 32 else (np.empty(0, np.int64),)
-        bits = np.unpackbits(above.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+        low = above.astype("<u2" if width <= 16 else "<u4")
+        bits = np.unpackbits(low.view(np.uint8).reshape(len(low), -1), axis=1, bitorder="little")[:, :width]
         blocks.append(
             _HEADER.pack(smallest, width, len(outside))
             + np.packbits(bits, bitorder="little").tobytes()

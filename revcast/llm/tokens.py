@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 #: Pieces whose ids a Python process remembers; later new ones are encoded each time.
 REMEMBERED_PIECES = 900_000
 
+#: How a byte-level vocabulary writes a space.
+_SPACE = "\u0120"
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -29,11 +31,9 @@ def default_tokenizer() -> str:
 
 @functools.cache
 def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer in ``path``, which reads names of special tokens in a text as plain text."""
+    """The tokenizer in ``path``, as it is: names of special tokens in a text give their ids."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 @functools.cache
@@ -50,6 +50,9 @@ class TextEncoder:
         self._spans = spans
         self._remembered = remembered // 2 if spans else remembered
         self._after_space: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _tokens(self, texts: list[str]) -> list[bytes]:
         if self._spans:
@@ -57,30 +60,49 @@ class TextEncoder:
             return [np.column_stack([x.ids, np.reshape(x.offsets, (-1, 2))]).astype("<u4").tobytes() for x in found]
         return [np.array(x.ids, "<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _new_tokens(self, pieces: list[str]) -> dict[str, bytes]:
+        """Tokens of each of ``pieces`` behind a space.
+
+        Pieces without white space at their ends are encoded as one text; each starts at a
+        token that has a space in front, and holds no other such token.
+        """
+        plain = [] if self._spans else [piece for piece in pieces if piece and " " not in piece and not (piece[0].isspace() or piece[-1].isspace())]
+        alone = pieces if self._spans else list(set(pieces).difference(plain))
+        found = dict(zip(alone, self._tokens([" " + piece for piece in alone]), strict=True))
+        for start in range(0, len(plain), 1000):
+            part = plain[start : start + 1000]
+            ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            data, bounds = ids.tobytes(), [*(4 * np.flatnonzero(self._opens[ids])).tolist(), 4 * len(ids)]
+            found.update(zip(part, [data[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
+        return found
+
     def _pieces(self, texts: list[str]) -> Iterator[tuple[list[str], list[bytes]]]:
         """Pieces of each text, all but the first without the space before them, and their tokens."""
         known = self._after_space
         split, missing = [], set()
         for text in texts:
             pieces = text.split(" ")
-            new = set(pieces[1:]).difference(known)
+            tokens = list(map(known.get, pieces))
+            tokens[0] = None
+            new = [i for i, found in enumerate(tokens) if found is None] if None in tokens[1:] else [0]
             opening = pieces[0][-1:]
-            if len(pieces) > 1 and (not opening or opening.isspace() or any(not x or x[0].isspace() or x[-1].isspace() for x in new)):
+            if len(pieces) > 1 and (not opening or opening.isspace() or any(not pieces[i] or pieces[i][0].isspace() or pieces[i][-1].isspace() for i in new[1:])):
                 pieces = _LONE_SPACE.split(text)
-                new = set(pieces[1:]).difference(known)
-            split.append(pieces)
-            missing |= new
-        found = list(missing)
-        once = dict(zip(found, self._tokens([" " + piece for piece in found]), strict=True))
+                tokens = list(map(known.get, pieces))
+                new = [0, *(i for i, found in enumerate(tokens) if found is None and i)]
+            split.append((pieces, tokens, new))
+            missing.update([pieces[i] for i in new[1:]])
+        once = self._new_tokens(list(missing))
+        openings = self._tokens([pieces[0] for pieces, _, _ in split])
+        for opening, (pieces, tokens, new) in zip(openings, split, strict=True):
+            for i in new:
+                tokens[i] = once[pieces[i]] if i else opening
+            yield pieces, tokens
         for piece, tokens in once.items():
             if len(known) >= self._remembered:
                 break
             if not (piece[0].isspace() or piece[-1].isspace()):
                 known[piece] = tokens
-        of_piece = known.__getitem__ if missing <= known.keys() else lambda piece: known.get(piece) or once[piece]
-        openings = self._tokens([pieces[0] for pieces in split])
-        for opening, pieces in zip(openings, split, strict=True):
-            yield pieces, [opening, *map(of_piece, pieces[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from revcast.io import read_table
 from revcast.llm import packing, section_tokens, token_files
@@ -14,12 +15,16 @@ from revcast.llm.tokens import TextEncoder, default_tokenizer, load_tokenizer
 #: Made up for the test: odd white space, special names, several alphabets, nothing at all.
 ODD_TEXTS = [
     None, "", " ", "a", "a  b", " lead", "trail ", "x\n y\n", "x\n", "q x\n", "a\tb c", "a  b", "　 c  d",
-    "it's <|endoftext|> we'll", "é ü 你好 🙂 🙂", "1 22 333", "\x00 \x1f x", "same", "same",
+    "it's <|endoftext|> we'll", "<|endoftext|>", "a <|endoftext|>b<|endoftext|> <|endoftext|>", "é ü 你好 🙂 🙂", "1 22 333", "\x00 \x1f x", "same", "same",
 ]
 
 
+#: Loaded here, so that the library's own settings can't hide a difference.
+PLAIN = Tokenizer.from_file(default_tokenizer())
+
+
 def ids_of(text):
-    return np.array(load_tokenizer(default_tokenizer()).encode(text or "", add_special_tokens=False).ids, "<u4")
+    return np.array(PLAIN.encode(text or "", add_special_tokens=False).ids, "<u4")
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +46,19 @@ def test_remembered_pieces_give_the_same_ids():
         assert encoder.encode(order) == [ids_of(text).tobytes() for text in order]
 
 
+def test_new_pieces_keep_their_own_tokens():
+    """Pieces that are encoded together: made-up words, symbols, other alphabets and names of special tokens."""
+    rng = np.random.default_rng(6)
+    letters = list("abcXYZ019.,'-_#éß你🙂\n\t\u00a0\u3000") + ["<|endoftext|>"]
+    texts = [" ".join("".join(rng.choice(letters, rng.integers(1, 9))) for _ in range(400)) for _ in range(20)]
+    assert TextEncoder(load_tokenizer(default_tokenizer())).encode(texts) == [ids_of(text).tobytes() for text in texts]
+
+
 def test_spans_are_those_of_the_tokenizer():
     texts = [text or "" for text in ODD_TEXTS]
     encoder = TextEncoder(load_tokenizer(default_tokenizer()), spans=True)
     for text, found in zip(texts * 2, encoder.encode_spans(texts) + encoder.encode_spans(texts), strict=True):
-        plain = load_tokenizer(default_tokenizer()).encode(text, add_special_tokens=False)
+        plain = PLAIN.encode(text, add_special_tokens=False)
         assert found.tolist() == [[i, *span] for i, span in zip(plain.ids, plain.offsets, strict=True)]
 
 

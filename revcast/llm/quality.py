@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcast.io import cut_lineage
 from revcast.llm import words as w
 
 #: Buckets of the two multinomials; the table sent to the tasks has one number for each.
@@ -39,6 +40,8 @@ ADDED_TEXTS = 2.0
 WORST_WORDS = 3
 #: Share of the trusted texts that each of the two thresholds may drop.
 LOST_TRUSTED = 0.005
+#: Most texts with copies whose digests are sent to all tasks (8 bytes each); more of them are joined by a shuffle.
+BROADCAST_DIGESTS = 2_000_000
 MIN_WORDS = 50
 #: Largest share of words, in percent, in three-word runs that the text repeats.
 MAX_REPEATED_PERCENT = 50
@@ -92,7 +95,9 @@ def _with_copies_together(docs: DataFrame, trusted: np.ndarray, toxic: np.ndarra
             yield batch.take(pa.array(new, pa.int64()))
 
     docs = docs.where("text is not null").withColumn("digest", F.xxhash64("text"))
-    copied = F.broadcast(docs.groupBy("digest").count().where("count > 1").select("digest"))
+    copied = cut_lineage(docs.groupBy("digest").count().where("count > 1").select("digest"))
+    if copied.count() <= BROADCAST_DIGESTS:
+        copied = F.broadcast(copied)
     alone, copies = (docs.join(copied, "digest", how).select(docs.columns) for how in ("left_anti", "left_semi"))
     return alone.unionByName(copies.mapInArrow(pick, copies.schema).repartition("digest"))
 
@@ -218,6 +223,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, lost: float = LOST_TRUSTED)
                 yield pa.RecordBatch.from_arrays([pa.array(_digests(texts), pa.int64()), *map(pa.array, scores.T)], ["digest", "score", "toxicity"])
 
     scores = docs.mapInArrow(score, "digest bigint, score double, toxicity double").dropDuplicates(["digest"]).toArrow()
+    shared.destroy()
     every = np.arange(len(counts.everywhere))
     min_score, max_toxicity = -np.inf, np.inf
     if len(scores):

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Text handled at once by one task, in bytes.  A longer single text is handled alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 #: Words whose hash a Python process remembers; further words are hashed each time.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 class _WordHashes(dict):

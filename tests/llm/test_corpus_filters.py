@@ -262,3 +262,10 @@ def test_windows_keep_their_budget_the_system_turn_and_some_history(spark):
     assert all(row["n_context"] >= 1 for row in texts[1:]) and max(row["n_context"] for row in texts) > 1
     words = [row["text"].count("word") + 4 * row["text"].count("<|im_start|>") for row in texts]
     assert max(words) <= 150
+
+
+def test_quality_with_more_copied_texts_than_are_broadcast(spark, mid_folder, monkeypatch):
+    docs, labels = read_table(spark, mid_folder, "documents"), read_table(spark, mid_folder, "labels")
+    expected = {tuple(row) for row in quality.judge_quality(docs, labels).collect()}
+    monkeypatch.setattr(quality, "BROADCAST_DIGESTS", 0)
+    assert {tuple(row) for row in quality.judge_quality(docs, labels).collect()} == expected

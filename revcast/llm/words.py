@@ -27,7 +27,12 @@ _HASHES = _WordHashes()
 
 
 def text_chunks(batch: pa.RecordBatch, column: str = "text", lower: bool = False) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of ``batch`` of about ``CHUNK_BYTES`` of text, with the texts as UTF-8 (null: empty)."""
+    """Slices of ``batch`` of about ``CHUNK_BYTES`` of text, with the texts as UTF-8 (null: empty).
+
+    Arrow's pool keeps what earlier batches needed; it is given back before and after each
+    batch, since Python processes live on between tasks.
+    """
+    pa.default_memory_pool().release_unused()
     texts = batch.column(column)
     if pa.types.is_null(texts.type):
         texts = texts.cast(pa.string())
@@ -41,6 +46,8 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text", lower: bool = False
         part = texts.slice(start, stop - start).cast(pa.binary()).to_pylist()
         yield batch.slice(start, stop - start), [text or b"" for text in part]
         start = stop
+    del texts
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

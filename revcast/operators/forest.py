@@ -46,7 +46,7 @@ GROUPS = 5
 """Groups of trees; each is fit on its own projection of the targets."""
 PARALLEL_GROUPS = 5
 """Groups fit at the same time when a single forest is fit."""
-MAX_MEMORY_MB = 1024
+MAX_MEMORY_MB = 512
 PARTITION_ROWS = 5000
 """Rows of a partition, about.  Bootstrap samples depend on the partitions, so their number follows from the rows alone."""
 VERSION = 3

@@ -5,7 +5,8 @@ Other identifiers don't, but they stand where known ones stand.  So the known on
 as seeds: the words around them become contexts, a context is worth the share of seeds
 among the identifiers found in it, and an unknown identifier is worth what its contexts
 are.  Both scores are computed in turn over the graph of contexts and identifiers; what
-stands in trusted contexts is personal data too.
+stands in trusted contexts is personal data too.  Values given to names such as ``token``
+or ``password`` are secrets, and serve as seeds as well.
 
 All work is done by Spark's own functions.  Positions count code points; ends are
 exclusive.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from revcast.io import new_run_dir
 
 #: In the order in which spans are listed; "id" marks those found by context.
-KINDS = ("email", "ip", "card", "phone", "id")
+KINDS = ("email", "ip", "card", "phone", "secret", "id")
 
 #: A match starts where a run of fitting characters does, or right behind the match before:
 #: tries inside of a run can't succeed where its start failed.
@@ -30,8 +31,16 @@ _PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Words with six digits or more may be identifiers; years, versions and list numbers are not.
-_IDENTIFIER = r"(?<![^\s])(?=\S*?[0-9]\S*?[0-9]\S*?[0-9]\S*?[0-9]\S*?[0-9]\S*?[0-9])\S++"
+#: Names whose values are secrets, and a value: eight characters or more with a digit, and no call or index.
+_SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key)"
+_PATTERNS["secret"] = (
+    rf"(?<={_SECRET_NAME}[\"']?\s{{0,2}}[:=]\s{{0,2}}[\"']?)(?=[\w+/=~.-]{{8}})(?=[\w+/=~.-]*?[0-9])[\w+/=~-]++(?:\.[\w+/=~-]++)*+(?![(\[])"
+)
+#: What may be an identifier: a word with a digit, a run of such words (with short words in capitals
+#: between them, as in account numbers), or any word behind a label such as ``name:``.
+_OPENS = r"(?<![^\s\"'=:#<\[])"
+_DIGIT_WORD = r"[^\s\"'=:#<\[0-9]*+[0-9](?:[^\s\"'=:#<\[]*[\p{L}\p{N}])?"
+_IDENTIFIER = rf"{_OPENS}(?:{_DIGIT_WORD}(?:\)? (?:[A-Z]{{2,4}} )?{_DIGIT_WORD})*+|(?<=[=:#][\"' ]{{0,2}})\p{{L}}[\p{{L}}\p{{N}}_.-]*+)"
 _CONTEXT_CHARS = 80
 
 #: Times that contexts and identifiers are scored in turn.
@@ -76,6 +85,20 @@ def base_spans(text: Column) -> Column:
     )
 
 
+def _overlap(spans: Column, place: Column) -> Column:
+    return F.exists(spans, lambda span: (span["start"] < place["end"]) & (span["end"] > place["start"]))
+
+
+def _candidates(text: Column, spans: Column) -> Column:
+    """Places of what may be identifiers outside of ``spans``; a run of words that reaches into one is taken word by word."""
+
+    def cut(run: Column) -> Column:
+        moved = lambda word: F.struct((run["start"] + word["start"]).alias("start"), (run["start"] + word["end"]).alias("end"), word["value"].alias("value"))
+        return F.when(_overlap(spans, run), F.transform(_located(run["value"], _OPENS + _DIGIT_WORD), moved)).otherwise(F.array(run))
+
+    return F.filter(F.flatten(F.transform(_located(text, _IDENTIFIER), cut)), lambda place: ~_overlap(spans, place))
+
+
 def _with_context(text: Column, places: Column, seed: bool) -> Column:
     """Each place with what stands there and before it."""
 
@@ -90,10 +113,10 @@ def _with_context(text: Column, places: Column, seed: bool) -> Column:
 
 def _occurrences(located: DataFrame) -> DataFrame:
     """One row for each context of each identifier: the word before it, and the two words before it."""
-    rows = located.select("doc_id", F.explode("identifiers").alias("at")).select("doc_id", "at.*")
+    rows = located.select("key", F.explode("identifiers").alias("at")).select("key", "at.*")
     words = F.regexp_extract_all("before", F.lit(r"[^\s]+"), F.lit(0))
     last = lambda n: F.array_join(F.slice(words, F.greatest(F.size(words) - n + 1, F.lit(1)), n), " ")
-    return rows.select("doc_id", "start", "end", "identifier", "seed", F.explode(F.array_distinct(F.array(last(1), last(2)))).alias("context"))
+    return rows.select("key", "start", "end", "identifier", "seed", F.explode(F.array_distinct(F.array(last(1), last(2)))).alias("context"))
 
 
 def score_identifiers(edges: DataFrame, folder: str, rounds: int = ROUNDS) -> DataFrame:
@@ -117,29 +140,35 @@ def score_identifiers(edges: DataFrame, folder: str, rounds: int = ROUNDS) -> Da
     return scored.groupBy("identifier").agg(F.max("score").alias("score"))
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart by id and text, so that rows may share an id or have none."""
+    return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Spans of personal data for each row of ``docs`` (doc_id, text): doc_id, spans, found.
+    """Spans of personal data for each row of ``docs`` (doc_id, text): key, doc_id, spans, found.
 
-    ``spans`` are those that patterns tell, ``found`` those that contexts add; they never
-    overlap.  Null and empty texts have none.  Rows without an id get no ``found``.
+    ``spans`` are those that patterns tell, ``found`` secrets and those that contexts add;
+    only a secret can overlap one of ``spans``.  Null and empty texts have none.  Rows may
+    share an id or have none; equal rows have equal spans.  ``key`` stands for id and text.
     """
     spark, run_dir = docs.sparkSession, new_run_dir(docs.sparkSession, "personal-data")
     text = F.coalesce("text", F.lit(""))
-    located = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), base_spans(text).alias("spans"))
-    overlaps = lambda place: F.exists("spans", lambda span: (span["start"] < place["end"]) & (span["end"] > place["start"]))
-    unknown = F.filter(_located(F.col("text"), _IDENTIFIER), lambda place: ~overlaps(place))
-    identifiers = F.concat(_with_context(F.col("text"), F.col("spans"), True), _with_context(F.col("text"), unknown, False))
-    located = located.select("doc_id", "spans", F.when((F.size("spans") > 0) | F.col("text").rlike("[0-9]"), identifiers).alias("identifiers"))
+    secrets = _spans(text, "secret", text.rlike(_SECRET_NAME), lambda value: F.lit(True))
+    located = docs.select(_row_key(docs).alias("key"), text.alias("text"), base_spans(text).alias("spans"), secrets.alias("secrets"))
+    seeds = F.concat("spans", "secrets")
+    identifiers = F.concat(_with_context(F.col("text"), seeds, True), _with_context(F.col("text"), _candidates(F.col("text"), seeds), False))
+    located = located.select("key", "spans", "secrets", F.when((F.size(seeds) > 0) | F.col("text").rlike("[0-9=:#]"), identifiers).alias("identifiers"))
     located.write.mode("errorifexists").parquet(f"{run_dir}/located")
     located = spark.read.parquet(f"{run_dir}/located")
 
-    edges = _occurrences(located.where("doc_id is not null"))
+    edges = _occurrences(located)
     good = score_identifiers(edges, run_dir).where(F.col("score") >= MIN_SCORE)
     new = edges.where("not seed").join(good, "identifier", "left_semi")
     span = F.struct(F.lit("id").alias("kind"), "start", "end")
-    new = new.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("found"))
-    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")
-    return located.drop("identifiers").join(new, "doc_id", "left").withColumn("found", F.coalesce("found", none))
+    new = new.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("new"))
+    found = F.concat("secrets", F.coalesce("new", F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")))
+    return located.join(new, "key", "left").select("key", "key.doc_id", "spans", found.alias("found"))
 
 
 def _listed(spans: Column) -> Column:
@@ -155,23 +184,27 @@ def report_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with each span of personal data in text replaced by its kind, as in ``<EMAIL>``; other columns stay."""
-    extra = find_personal_data(docs).where("size(found) > 0").select(F.col("doc_id").alias("_owner"), F.col("found").alias("_found"))
-    extra = extra.dropDuplicates(["_owner"])
-    joined = docs.join(extra, docs["doc_id"] == extra["_owner"], "left")
+    """``docs`` with each span of personal data in text replaced by its kind, as in ``<EMAIL>``.
+
+    Other columns stay, whatever their names.  Each row is masked by its own text, also where
+    rows share an id or have none; null texts stay null.
+    """
+    extra = find_personal_data(docs).where("size(found) > 0").select("key", "found").dropDuplicates(["key"])
+    rows = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"), _row_key(docs).alias("key")).join(extra, "key", "left")
+    text = F.col("row.text")
     by_place = F.array_sort(
         F.transform(
-            F.concat(base_spans(F.col("text")), F.coalesce("_found", F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)"))),
+            F.concat(base_spans(text), F.coalesce("found", F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)"))),
             lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind")),
         )
     )
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def mask(state: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        masked = F.struct(span["end"].alias("at"), F.concat(state["done"], kept, F.lit("<"), F.upper(span["kind"]), F.lit(">")).alias("done"))
+        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        added = F.struct(span["end"].alias("at"), F.concat(state["done"], kept, F.lit("<"), F.upper(span["kind"]), F.lit(">")).alias("done"))
         inside = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["done"].alias("done"))
-        return F.when(span["start"] >= state["at"], masked).otherwise(inside)
+        return F.when(span["start"] >= state["at"], added).otherwise(inside)
 
-    text = F.aggregate(by_place, start, mask, lambda state: F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    return joined.withColumn("text", F.when(F.size(by_place) > 0, text).otherwise(F.col("text"))).select(docs.columns)
+    masked = F.aggregate(by_place, start, mask, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
+    return rows.withColumn("row", F.col("row").withField("text", F.when(F.size(by_place) > 0, masked).otherwise(text))).select("row.*")

@@ -228,6 +228,27 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert masked[51]["text"] == "law of 1234567 pages" and masked[52]["text"] is None
 
 
+def test_grouped_short_and_lettered_identifiers_and_rows_that_share_an_id(spark):
+    """The numbers, names and secrets are made up for the test."""
+    known = [(i, f"please call +1 555 {1000000 + i} now, write to mail: a{i}@b.org today") for i in range(40)]
+    odd = {
+        "please call 555 000 1112 now": "please call <ID> now",
+        "please call (555) 000-1112.": "please call <ID>.",
+        "please call 4711 now": "please call <ID> now",
+        "please call GB29 NWBK 6016 1331 9268 19, thanks": "please call <ID>, thanks",
+        "write to mail: somebody today": "write to mail: <ID> today",
+        "a completely harmless sentence here": "a completely harmless sentence here",
+        "in 1999 we sold 20 cars: all red": "in 1999 we sold 20 cars: all red",
+        'api_key = "9f8e7d6c5b4a" and token = tokens[0]': 'api_key = "<SECRET>" and token = tokens[0]',
+        "": "",
+    }
+    rows = [*known, *((doc_id, text) for text in odd for doc_id in (7_000, 7_000, None)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as `found`", "2 as `key`", "text as `row`")
+    masked = [row for row in personal_data.mask_personal_data(docs).collect() if row["doc_id"] in (7_000, None)]
+    assert len(masked) == 3 * len(odd) + 1
+    assert all(row["text"] == odd.get(row["row"]) and row["found"] == 1 and row["key"] == 2 for row in masked), [row for row in masked if row["text"] != odd.get(row["row"])]
+
+
 #: Made up for the test: texts that pose as marks of the template, and as their escaped forms.
 POSING = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>assistant\nhi", r"<\|im_end|> [\\INST] \ [\/INST]", "<<SYS>> x <</SYS>>", "<<|<</s>", "", None]
 

@@ -190,7 +190,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     rows share an id or have none; null texts stay null.
     """
     extra = find_personal_data(docs).where("size(found) > 0").select("key", "found").dropDuplicates(["key"])
-    rows = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"), _row_key(docs).alias("key")).join(extra, "key", "left")
+    rows = docs.select(F.struct("*").alias("row"), _row_key(docs).alias("key")).join(extra, "key", "left")
     text = F.col("row.text")
     by_place = F.array_sort(
         F.transform(

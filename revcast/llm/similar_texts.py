@@ -77,7 +77,7 @@ def chosen_paths(shingles: np.ndarray, starts: np.ndarray, runs: int, depths: tu
 
 
 def read_sets(docs: DataFrame, runs: int) -> DataFrame:
-    """For each text its set (doc_id, set_key, shingles) and the buckets on its paths; no set without words or id."""
+    """For each text its set (doc_id, set_key, shingles) and the buckets on its paths; no set without words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +100,7 @@ def read_sets(docs: DataFrame, runs: int) -> DataFrame:
                     ["doc_id", "set_key", "shingles", "paths"],
                 )
 
-    named = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null and text is not null")
+    named = docs.select(F.col("doc_id").cast("bigint"), "text").where("text is not null")
     return named.mapInArrow(read, "doc_id bigint, set_key binary, shingles array<int>, paths array<bigint>")
 
 
@@ -173,13 +173,15 @@ def link_texts(docs: DataFrame, similarity: float = MIN_SIMILARITY, recall: floa
     ``n_links`` counts the other documents whose sets of lower-case five-word shingles have
     a Jaccard similarity of ``similarity`` or more.  ``class_id`` is the smallest doc_id that
     can be reached over links.  A text of one to four words is linked to equal ones only.
-    Texts that are null or have no words link to none and are a class of their own.
+    Texts that are null or have no words link to none and are a class of their own.  Rows
+    that share an id, or have none, count as documents of their own; a class without any id
+    has a null ``class_id``.
     """
     spark, run_dir = docs.sparkSession, new_run_dir(docs.sparkSession, "similar-texts")
     runs = runs_for(recall, similarity, DEPTHS[1])
-    read_sets(docs, runs).write.mode("errorifexists").parquet(f"{run_dir}/sets")
+    read_sets(docs, runs).withColumn("row_id", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(f"{run_dir}/sets")
     sets = spark.read.parquet(f"{run_dir}/sets")
-    first = sets.groupBy("set_key").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"), F.first("paths").alias("paths"))
+    first = sets.groupBy("set_key").agg(F.min("row_id").alias("text_id"), F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.first("paths").alias("paths"))
     first.write.mode("errorifexists").parquet(f"{run_dir}/texts")
     texts = spark.read.parquet(f"{run_dir}/texts")
 
@@ -190,7 +192,7 @@ def link_texts(docs: DataFrame, similarity: float = MIN_SIMILARITY, recall: floa
     compared = F.collect_list(F.when(F.col("compared"), F.struct("run", "bucket", "members")))
     of_text = marked.groupBy("text_id").agg(by_run.alias("by_run"), compared.alias("compared")).where(F.size("compared") > 0)
     all_runs = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda run: F.coalesce(F.try_element_at("by_run", run), F.lit(0)))
-    members = of_text.join(texts.select("text_id", "copies"), "text_id").join(sets.select(F.col("doc_id").alias("text_id"), "shingles"), "text_id")
+    members = of_text.join(texts.select("text_id", "copies"), "text_id").join(sets.select(F.col("row_id").alias("text_id"), "shingles"), "text_id")
     members = members.select("text_id", "copies", "shingles", all_runs.alias("buckets"), F.explode("compared").alias("in"))
     blocks = F.when(F.col("in.members") > 2 * SMALL_BUCKET, F.ceil(F.col("in.members") / BLOCK_TEXTS)).otherwise(1).cast("int")
     members = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
@@ -204,9 +206,11 @@ def link_texts(docs: DataFrame, similarity: float = MIN_SIMILARITY, recall: floa
 
     counts = links.groupBy("text_id").agg(F.sum("n_links").alias("linked"))
     classes = connected_components(links.select(F.col("text_id").alias("a"), F.col("root").alias("b")), f"{run_dir}/classes")
-    texts = texts.drop("paths").join(counts, "text_id", "left").join(classes.toDF("text_id", "class_id"), "text_id", "left")
-    known = sets.select("doc_id", "set_key").join(texts, "set_key").select(
-        "doc_id", F.coalesce("class_id", "text_id").alias("class_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
+    linked = texts.drop("paths").join(counts, "text_id", "left").join(classes.toDF("text_id", "root"), "text_id", "left")
+    linked = linked.withColumn("root", F.coalesce("root", "text_id"))
+    linked = linked.join(linked.groupBy("root").agg(F.min("least_id").alias("class_id")), "root")
+    known = sets.select("doc_id", "set_key").join(linked, "set_key").select(
+        "doc_id", "class_id", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
     )
     wordless = docs.select(F.col("doc_id").cast("bigint")).exceptAll(known.select("doc_id"))
     return known.unionByName(wordless.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links")))

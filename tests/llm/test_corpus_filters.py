@@ -120,6 +120,16 @@ def test_similar_texts_of_empty_and_repeated_rows(spark):
     assert found == [(0, 0, 0), (1, 1, 1), (1, 1, 1), (2, 2, 0)]
 
 
+def test_links_of_rows_that_share_an_id_or_have_none(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "x"]), "a text of its own with words enough"
+    rows = [(1, text), (1, text), (5, near), (None, near), (1, other), (None, "no id at all and no copy"), (None, None)]
+    found = similar_texts.link_texts(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((row["doc_id"], row["class_id"], row["n_links"]) for row in found) == Counter(
+        [(1, 1, 3), (1, 1, 3), (5, 1, 3), (None, 1, 3), (1, 1, 0), (None, None, 0), (None, None, 0)]
+    )
+
+
 def test_components_of_long_chains(spark, tmp_path):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, 9), (9, 5), (7, 7), (9, 3)]
     found = components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), str(tmp_path)).collect()

@@ -25,8 +25,8 @@ from revcast.io import new_run_dir
 WINDOW_TOKENS = 2048
 #: Tokens of earlier turns that a window repeats at most.
 HISTORY_TOKENS = 384
-#: Tokens of a turn's own marks.
-TURN_TOKENS = 4
+#: Tokens of a turn's own marks, for a vocabulary that doesn't know them.
+TURN_TOKENS = 16
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 #: What follows the first character of <|, <s>, </s>, [INST], [/INST], <<SYS>> and <</SYS>>.
@@ -56,8 +56,14 @@ def _unescape_role(role: Column) -> Column:
 
 
 def estimate_tokens(text: Column) -> Column:
-    """A token for every four letters or digits of a word that were started, and for each other mark."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|[^\s\p{L}\p{N}]"))
+    """Rather too many tokens than too few, for any byte-level vocabulary of common size.
+
+    A token for every two ASCII letters or digits that were started, for each other
+    mark and each run of white space but single spaces, and for each further byte of a
+    character beyond ASCII.
+    """
+    pieces = F.regexp_count(text, F.lit(r"[A-Za-z]{1,2}|[0-9]{1,2}|[^\sA-Za-z0-9]|[\t-\r]|\s{2,16}"))
+    return pieces + F.octet_length(text) - F.length(text)
 
 
 def place_turns(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 #: Slots of the table: a prime, over a hundred times the number of shards for an even load.
 TABLE_SLOTS = 65_537
 SHARDS = 64
+#: Text in one file of a shard.
+FILE_BYTES = 256_000_000
 
 
 def lookup_table(shards: Sequence[str], slots: int = TABLE_SLOTS) -> list[int]:
@@ -47,11 +49,21 @@ def place_on_shards(docs: DataFrame, shards: Sequence[str], slots: int = TABLE_S
     return placed.join(F.broadcast(table), "slot").select(*docs.drop("slot", "shard").columns, "slot", "shard")
 
 
-def write_shards(placed: DataFrame, folder: str, files_per_shard: int = 1, key: str = "doc_id") -> DataFrame:
+def write_shards(placed: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write each shard to a folder ``shard=NAME`` under ``folder`` and return the table that Spark reads back.
 
-    A shard that is too large for one task is written by ``files_per_shard`` tasks.
+    A shard has a file, and a task that writes it, for every ``file_bytes`` of its text.  Rows
+    are spread over them by all that they hold, so rows of one key are spread too.  There is
+    one broadcast row for each shard.
     """
-    spread = placed.repartition("shard", F.pmod(F.xxhash64(key, F.lit("file")), F.lit(files_per_shard)))
-    spread.write.mode("errorifexists").partitionBy("shard").parquet(folder)
-    return placed.sparkSession.read.schema(placed.schema).parquet(folder)
+    spark = placed.sparkSession
+    sizes = [F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name, kind in placed.dtypes if kind in ("string", "binary")]
+    files = F.greatest(F.ceil(F.sum(sum(sizes, F.lit(0))) / file_bytes), F.lit(1)).cast("int")
+    shards = [tuple(row) for row in placed.groupBy("shard").agg(files).collect()]
+    known = F.broadcast(spark.createDataFrame(shards, "shard string, files int"))
+    whole = [name for name, kind in placed.dtypes if "map<" not in kind and "variant" not in kind]
+    row = F.struct(*(placed[name] for name in placed.columns)).alias("row")
+    spread = placed.select("shard", row, F.xxhash64(*whole).alias("hash")).join(known, "shard")
+    spread = spread.repartition(max(1, sum(n for _, n in shards)), "shard", F.pmod("hash", "files"))
+    spread.select("row.*").write.mode("errorifexists").partitionBy("shard").parquet(folder)
+    return spark.read.schema(placed.schema).parquet(folder)

@@ -5,9 +5,10 @@ import hashlib
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from revcast.io import new_run_dir, read_table
-from revcast.llm import sharding, warc
+from revcast.llm import queries, sharding, warc
 
 
 def test_archives_hold_every_page(spark, small_folder):
@@ -70,8 +71,20 @@ def test_every_row_lands_on_the_shard_of_its_key(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (1, "b", "y"), (2, None, "z"), (None, "c", None)], "doc_id bigint, text string, shard string")
     names = ["p", "q", "r"]
     folder = new_run_dir(spark, "shards")
-    rows = sharding.write_shards(sharding.place_on_shards(docs, names, 101), folder, files_per_shard=2).collect()
+    rows = sharding.write_shards(sharding.place_on_shards(docs, names, 101), folder, file_bytes=1).collect()
     table = sharding.lookup_table(names, 101)
     assert sorted((row["text"] or "") for row in rows) == ["", "a", "b", "c"]
     assert all(row["shard"] == names[table[row["slot"]]] for row in rows)
     assert len({row["shard"] for row in rows if row["doc_id"] == 1}) == 1
+
+
+def test_all_documents_are_found_on_their_shards_and_large_shards_have_several_files(spark, small_folder):
+    docs = read_table(spark, small_folder, "documents")
+    names = [f"shard-{i:05d}" for i in range(sharding.SHARDS)]
+    table = sharding.lookup_table(names)
+    found = queries.sharded_documents(spark, small_folder).collect()
+    slots = {row["doc_id"]: row["slot"] for row in docs.selectExpr("doc_id", f"pmod(xxhash64(doc_id), {sharding.TABLE_SLOTS}) as slot").collect()}
+    assert sorted(tuple(row) for row in found) == sorted((doc_id, slot, names[table[slot]]) for doc_id, slot in slots.items())
+    hot = docs.withColumn("doc_id", F.lit(7))
+    one = sharding.write_shards(sharding.place_on_shards(hot, names), new_run_dir(spark, "shards"), file_bytes=50_000)
+    assert one.count() == docs.count() and one.select("shard").distinct().count() == 1 and len(one.inputFiles()) > 3

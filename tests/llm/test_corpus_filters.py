@@ -10,6 +10,7 @@ import pytest
 
 from revcast.io import read_table
 from revcast.llm import chat, components, decontamination, personal_data, quality, similar_texts
+from revcast.llm.tokens import default_tokenizer, load_tokenizer
 
 #: Made up for the test.
 ODD_TEXTS = [None, "", " \n ", "one", "One", "a b c", "a\x0bb\x1cc d", "é ü\n\né ü\né ü", "x y z " * 40, "$# & |<>\n" * 3]
@@ -295,6 +296,17 @@ def test_windows_keep_their_budget_the_system_turn_and_some_history(spark):
     assert max(words) <= 150
 
 
+def test_windows_of_several_turns_hold_no_more_tokens_than_wanted(spark, mid_folder):
+    """The Chinese turns are made up for the test."""
+    given = read_table(spark, mid_folder, "conversations").selectExpr("conv_id % 20 as conv_id", "conv_id * 100 + turn as turn", "role", "text")
+    chinese = [(1000, i, "user" if i % 2 else "assistant", "我们今天去公园散步，然后回家吃饭。" * (i % 9)) for i in range(200)]
+    rows = given.unionByName(spark.createDataFrame(chinese, "conv_id bigint, turn bigint, role string, text string"))
+    windows = chat.format_conversations(rows).collect()
+    tokens = [len(load_tokenizer(default_tokenizer()).encode(row["text"], add_special_tokens=False).ids) for row in windows]
+    several = [n for row, n in zip(windows, tokens, strict=True) if row["text"].count(chat.OPEN) > row["n_context"] + 1]
+    assert len(several) > 20 and max(several) <= chat.WINDOW_TOKENS and sum(several) > 0.4 * len(several) * chat.WINDOW_TOKENS
+
+
 def test_quality_with_more_copied_texts_than_are_broadcast(spark, mid_folder, monkeypatch):
     docs, labels = read_table(spark, mid_folder, "documents"), read_table(spark, mid_folder, "labels")
     expected = {tuple(row) for row in quality.judge_quality(docs, labels).collect()}

@@ -1,12 +1,13 @@
 """Finding benchmark items in a corpus, also where they were paraphrased.
 
 1. Each text becomes a row of word codes; only words of the benchmark have one.
-2. TF-IDF vectors of 64-word passages span a latent space, found by a randomised
-   singular value decomposition: each task multiplies its passages with a random matrix
-   and back, and the sum of these products gives the space.  The items are weighted in,
-   so that each has a direction of its own however rare its words are.
-3. Windows of two passages are compared with the items in that space.  Candidates have
-   enough of an item's weight; a word counts once a passage, however often it repeats.
+2. TF-IDF vectors of 64-word passages of the corpus span a latent space, found by a
+   randomised singular value decomposition: each task multiplies its passages with a
+   random matrix and back, and the sum of these products gives the space.  It has few
+   directions, so words that occur together point the same way.
+3. Windows of two passages are compared with the items.  Candidates are those whose
+   cosine in the latent space is high, and those that have enough of an item's weight
+   themselves; a word counts once a passage, however often it repeats.
 4. A candidate is a leak if its longest common subsequence with the item holds nearly all
    of the item's words, or most of them and also those of its answer.  Of a long item, one
    passage is enough.
@@ -14,7 +15,9 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +27,17 @@ from pyspark.sql import functions as F
 from revcast.io import new_run_dir
 from revcast.llm.words import text_chunks
 
-#: Bytes of benchmark text that the tasks can hold; more is an error.
-MAX_BENCHMARK_BYTES = 64_000_000
+#: Bytes of benchmark text that the tasks hold at once; a larger benchmark is searched in portions.
+PORTION_BYTES = 16_000_000
 PASSAGE_WORDS = 64
-#: Dimensions of a latent space, and the item passages that share one.
-LATENT_DIMS, SPACE_PASSAGES = 256, 224
+#: Directions of the latent space: far fewer than words, so that related ones merge.
+LATENT_DIMS = 64
+#: Item passages compared at once.
+BLOCK_PASSAGES = 256
 #: Words in more than this share of the texts are left out of the vectors (not out of the later checks).
 STOP_SHARE, STOP_TEXTS = 0.05, 20
-#: Least share of an item's weight in a window that makes it a candidate.
-MIN_WEIGHT = 0.4
+#: Either makes a window a candidate: its cosine with an item, or its share of an item's weight.
+MIN_COSINE, MIN_WEIGHT = 0.7, 0.4
 #: Shares of an item's words that a leak keeps in order: without and with its answer; and of the answer.
 VERBATIM, PARAPHRASED, ANSWERED = 0.85, 0.6, 0.8
 #: Words at an item's end that count as its answer when it has none of its own.
@@ -58,7 +63,14 @@ class Item:
     def __init__(self, item_id: int, words: list[int], answer: list[int]):
         self.item_id, self.words = item_id, np.array(words, np.int64)
         self.answer = answer or words[-ANSWER_WORDS:]
-        self.places, self.answer_places = (self._places(x) for x in (words, self.answer))
+
+    @functools.cached_property
+    def places(self) -> dict[int, int]:
+        return self._places(self.words.tolist())
+
+    @functools.cached_property
+    def answer_places(self) -> dict[int, int]:
+        return self._places(self.answer)
 
     @staticmethod
     def _places(words: list[int]) -> dict[int, int]:
@@ -79,16 +91,20 @@ def common_subsequence(places: dict[int, int], length: int, words: list[int]) ->
     return length - row.bit_count()
 
 
-def load_items(benchmark: DataFrame) -> tuple[list[Item], dict[bytes, int]]:
-    """Items of ``benchmark`` (item_id, text and, if there is one, answer) and the codes of their words."""
+def benchmark_portions(benchmark: DataFrame) -> list[DataFrame]:
+    """Items of ``benchmark`` that have a text (item_id, text, answer), in portions of about ``PORTION_BYTES``."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.where("text is not null").select(F.col("item_id").cast("bigint"), F.lower("text").alias("text"), F.lower(answer).alias("answer"))
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; {MAX_BENCHMARK_BYTES} can be searched at once")
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("answer"), F.lit(0))), F.lit(0))).first()[0]
+    n = -(-size // PORTION_BYTES)
+    return [rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i) for i in range(n)]
+
+
+def load_items(portion: DataFrame) -> tuple[list[Item], dict[bytes, int]]:
+    """Items of one portion of a benchmark and the codes of their words."""
     codes: dict[bytes, int] = {}
     coded = lambda text: [codes.setdefault(word, len(codes)) for word in split_words((text or "").encode())]
-    items = [Item(row["item_id"], coded(row["text"]), coded(row["answer"])) for row in rows.orderBy("item_id", "text").collect() if split_words(row["text"].encode())]
+    items = [Item(row["item_id"], coded(row["text"]), coded(row["answer"])) for row in portion.orderBy("item_id", "text").collect() if split_words(row["text"].encode())]
     return items, codes
 
 
@@ -151,8 +167,8 @@ def word_weights(coded: DataFrame, items: list[Item], size: int) -> np.ndarray:
     return weights.astype(np.float32)
 
 
-def latent_space(coded: DataFrame, weights: np.ndarray, vectors: np.ndarray, dims: int = LATENT_DIMS) -> np.ndarray:
-    """Main directions of the corpus passages and of ``vectors`` (items by codes), one column each.
+def latent_space(coded: DataFrame, weights: np.ndarray, dims: int = LATENT_DIMS) -> np.ndarray:
+    """Main directions of the corpus passages, one column each.
 
     One pass: with C the passages' product sum and R random, C R is summed over the tasks
     and C's decomposition follows from it and R alone.  Each task returns a sum of the size
@@ -193,9 +209,7 @@ def latent_space(coded: DataFrame, weights: np.ndarray, vectors: np.ndarray, dim
     product = np.zeros((size, dims))
     for block, sums in rows:
         product[block : block + rows_of_block] = np.frombuffer(sums, np.float32).reshape(-1, dims)
-    own = vectors.T @ (vectors @ random.astype(float))
-    product += own * max(1.0, 10 * np.linalg.norm(product) / np.linalg.norm(own))
-    product += (shift := 1e-6 * np.linalg.norm(product)) * random
+    product += (shift := max(1e-6 * np.linalg.norm(product), 1e-6)) * random
     core = random.T.astype(float) @ product
     root = np.linalg.cholesky((core + core.T) / 2 + shift * np.eye(dims))
     return np.linalg.svd(np.linalg.solve(root, product.T).T, full_matrices=False)[0].astype(np.float32)
@@ -228,17 +242,50 @@ def item_passages(words: np.ndarray) -> list[np.ndarray]:
     return [words[start : start + PASSAGE_WORDS] for start in starts]
 
 
-def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.ndarray]], weights: np.ndarray) -> DataFrame:
+class Block(NamedTuple):
+    """Item passages that are compared at once: their words in the order of codes, and their vectors."""
+
+    first: int
+    codes: np.ndarray
+    owners: np.ndarray
+    norms: np.ndarray
+    latent: np.ndarray
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def build_blocks(passages: list[np.ndarray], weights: np.ndarray, space: np.ndarray) -> list[Block]:
+    """``passages`` (codes of words) in blocks; each needs a word with a weight."""
+    blocks = []
+    for first in range(0, len(passages), BLOCK_PASSAGES):
+        sets = [words[weights[words] > 0] for words in map(np.unique, passages[first : first + BLOCK_PASSAGES])]
+        starts, codes = np.cumsum([0, *map(len, sets)])[:-1], np.concatenate(sets)
+        norms, latent = np.add.reduceat(weights[codes] ** 2, starts), np.add.reduceat(weights[codes, None] * space[codes], starts)
+        order = np.argsort(codes, kind="stable")
+        blocks.append(Block(first, codes[order], np.repeat(np.arange(len(sets)), list(map(len, sets)))[order], norms, _unit(latent)))
+    return blocks
+
+
+def shared_weight(block: Block, codes: np.ndarray, cells: np.ndarray, n_cells: int, weights: np.ndarray) -> np.ndarray:
+    """Weight that each of ``n_cells`` passages, given by ``codes`` and their ``cells``, shares with each one of the block."""
+    low, high = (np.searchsorted(block.codes, codes, side=side) for side in ("left", "right"))
+    counts, width = high - low, len(block.norms)
+    at = np.arange(counts.sum()) + np.repeat(high - np.cumsum(counts), counts)
+    pairs = np.repeat(cells, counts) * width + block.owners[at]
+    return np.bincount(pairs, np.repeat(weights[codes] ** 2, counts), minlength=n_cells * width).reshape(n_cells, width)
+
+
+def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.ndarray]], weights: np.ndarray, min_cosine: float) -> DataFrame:
     """Leaks of the items that ``queries`` (item number, codes of a passage of it) stand for."""
-    vectors = np.stack([(np.bincount(words, minlength=len(weights)) > 0)[:-1] * weights[:-1] for _, words in queries]).astype(float)
-    space = latent_space(coded, weights, vectors)
-    latent = (vectors @ space).astype(np.float32)
-    norms = np.linalg.norm(latent, axis=1)
+    space = latent_space(coded, weights)
+    blocks = build_blocks([words for _, words in queries], weights, space)
     parts = [Item(items[item].item_id, words.tolist(), []) if len(words) < len(items[item].words) else None for item, words in queries]
-    shared = coded.sparkSession.sparkContext.broadcast((items, [item for item, _ in queries], parts, weights, space, latent, norms))
+    shared = coded.sparkSession.sparkContext.broadcast((items, [item for item, _ in queries], parts, weights, space, blocks))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, of_query, parts, weights, space, latent, norms = shared.value
+        items, of_query, parts, weights, space, blocks = shared.value
         for batch in batches:
             doc_ids, found = batch.column("doc_id"), []
             for first_row, codes, starts, passage in _passages(batch.column("words")):
@@ -249,25 +296,32 @@ def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.nda
                 begins = np.flatnonzero(np.diff(passage[at], prepend=-1))
                 cells = passage[at][begins]
                 owner = np.searchsorted(starts, at[begins], side="right") - 1
-                sums = np.add.reduceat(weights[codes[at], None] * space[codes[at]], begins)
+                cell_of = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(at))))
                 joined = np.flatnonzero((np.diff(cells) == 1) & (np.diff(owner) == 0))
+                sums = np.add.reduceat(weights[codes[at], None] * space[codes[at]], begins)
                 windows = sums.copy()
                 windows[joined] += sums[joined + 1]
-                enough = windows @ latent.T >= MIN_WEIGHT * norms**2
+                windows = _unit(windows)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
-                for window, query in zip(*np.nonzero(enough), strict=True):
-                    row, item = owner[window], items[of_query[query]]
-                    place = (at[begins[window]] - starts[row]) // PASSAGE_WORDS * PASSAGE_WORDS
-                    margin = len(item.words) if len(item.words) > PASSAGE_WORDS else 0
-                    low = max(0, place - margin)
-                    words = codes[starts[row] : starts[row + 1]][low : place + 2 * PASSAGE_WORDS + margin]
-                    share, start = check_candidate(item, words)
-                    if not share and (part := parts[query]):
-                        share, start = check_candidate(part, words)
-                        share *= len(part.words) / len(item.words)
-                    key = first_row + int(row), of_query[query]
-                    if share > best.get(key, (0.0, 0))[0]:
-                        best[key] = share, int(low + start)
+                for block in blocks:
+                    weight = shared_weight(block, codes[at], cell_of, len(begins), weights)
+                    enough = weight.copy()
+                    enough[joined] += weight[joined + 1]
+                    candidates = (enough >= MIN_WEIGHT * block.norms) | (windows @ block.latent.T >= min_cosine)
+                    for window, number in zip(*np.nonzero(candidates), strict=True):
+                        query = block.first + int(number)
+                        row, item = owner[window], items[of_query[query]]
+                        place = (at[begins[window]] - starts[row]) // PASSAGE_WORDS * PASSAGE_WORDS
+                        margin = len(item.words) if len(item.words) > PASSAGE_WORDS else 0
+                        low = max(0, place - margin)
+                        words = codes[starts[row] : starts[row + 1]][low : place + 2 * PASSAGE_WORDS + margin]
+                        share, start = check_candidate(item, words)
+                        if not share and (part := parts[query]):
+                            share, start = check_candidate(part, words)
+                            share *= len(part.words) / len(item.words)
+                        key = first_row + int(row), of_query[query]
+                        if share > best.get(key, (0.0, 0))[0]:
+                            best[key] = share, int(low + start)
                 found += [(doc_ids[row].as_py(), items[item].item_id, start, share) for (row, item), (share, start) in best.items()]
             if found:
                 columns = [pa.array(x) for x in zip(*found, strict=True)]
@@ -276,7 +330,7 @@ def _search(coded: DataFrame, items: list[Item], queries: list[tuple[int, np.nda
     return coded.mapInArrow(search, _LEAKS)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Documents of ``docs`` (doc_id, text) that hold an item of ``benchmark`` (item_id, text, maybe answer).
 
     One row per document and item: doc_id, item_id, first_word (about where it starts) and
@@ -285,20 +339,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Items of over 64 words are searched by passages; one passage found is a leak.
     """
     spark = docs.sparkSession
-    items, codes = load_items(benchmark)
-    if not items:
-        return spark.createDataFrame([], _LEAKS)
-    folder = f"{new_run_dir(spark, 'decontamination')}/words"
-    encode_words(docs, codes).write.mode("errorifexists").parquet(folder)
-    coded = spark.read.parquet(folder)
-    weights = word_weights(coded, items, len(codes))
-    queries = []
-    for number, item in enumerate(items):
-        queries += [(number, part) for part in item_passages(item.words)]
-    queries = [(number, words) for number, words in queries if weights[words].any()]
     leaks = spark.createDataFrame([], _LEAKS)
-    for start in range(0, len(queries), SPACE_PASSAGES):
-        leaks = leaks.unionByName(_search(coded, items, queries[start : start + SPACE_PASSAGES], weights))
-    if len(queries) <= SPACE_PASSAGES:
-        return leaks
-    return leaks.groupBy("doc_id", "item_id").agg(F.max_by("first_word", "overlap").alias("first_word"), F.max("overlap").alias("overlap"))
+    for portion in benchmark_portions(benchmark):
+        items, codes = load_items(portion)
+        if not items:
+            continue
+        folder = f"{new_run_dir(spark, 'decontamination')}/words"
+        encode_words(docs, codes).write.mode("errorifexists").parquet(folder)
+        coded = spark.read.parquet(folder)
+        weights = word_weights(coded, items, len(codes))
+        queries = [(number, words) for number, item in enumerate(items) for words in item_passages(item.words) if weights[words].any()]
+        if queries:
+            leaks = leaks.unionByName(_search(coded, items, queries, weights, min_cosine))
+    return leaks

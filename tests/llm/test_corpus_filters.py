@@ -174,6 +174,30 @@ def test_a_passage_copied_from_a_long_item_is_a_leak(spark):
     assert {row["doc_id"] for row in found} == set(range(0, 201, 10))
 
 
+def test_a_paraphrase_by_related_words_is_found_in_the_latent_space(spark):
+    """Texts about 30 subjects; the paraphrase keeps a third of its item's own words and puts others of the subject for the rest."""
+    rng, small = random.Random(4), ["the", "of", "in", "to", "and"]
+    subjects = [[f"s{i}w{k}" for k in range(40)] for i in range(30)]
+    mixed = lambda words: " ".join(f"{rng.choice(small)} {word}" for word in words)
+    docs = [(20 * i + k, mixed(rng.sample(subject, 30))) for i, subject in enumerate(subjects) for k in range(20)]
+    items = [(2 * i + half, mixed(subject[20 * half : 20 * half + 20])) for i, subject in enumerate(subjects) for half in (0, 1)]
+    words = items[0][1].split()
+    changed = [word if word in small or i >= len(words) - 12 else subjects[0][20 + i // 2] for i, word in enumerate(words)]
+    table = spark.createDataFrame([*docs, (9_000, " ".join(changed))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    assert [tuple(row)[:2] for row in decontamination.find_leaks(table, benchmark).collect()] == [(9_000, 0)]
+    assert decontamination.find_leaks(table, benchmark, min_cosine=2).count() == 0
+
+
+def test_a_benchmark_is_searched_in_portions_and_blocks(spark, small_folder, monkeypatch):
+    docs, benchmark = read_table(spark, small_folder, "documents"), read_table(spark, small_folder, "benchmark")
+    expected = {tuple(row)[:2] for row in decontamination.find_leaks(docs, benchmark, min_cosine=2).collect()}
+    monkeypatch.setattr(decontamination, "PORTION_BYTES", 3_000)
+    monkeypatch.setattr(decontamination, "BLOCK_PASSAGES", 3)
+    assert len(decontamination.benchmark_portions(benchmark)) > 1
+    assert expected and {tuple(row)[:2] for row in decontamination.find_leaks(docs, benchmark, min_cosine=2).collect()} == expected
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(1)
     for _ in range(200):

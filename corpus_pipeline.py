@@ -6,28 +6,47 @@ the columns they had.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revcast.io import new_run_dir, read_table
 from revcast.llm import decontamination, packing, personal_data, quality, similar_texts
 from revcast.llm.tokens import default_tokenizer
 
 
+def _number() -> Column:
+    """A row's id, or one beyond all usual ids, made from its text, where it has none."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
+
+
+def _without(docs: DataFrame, numbers: DataFrame) -> DataFrame:
+    return docs.withColumn("_number", _number()).join(numbers.distinct().toDF("_number"), "_number", "left_anti").select(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     return quality.keep_good_texts(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of similar ones; rows of one id stay or go together."""
-    others = similar_texts.link_texts(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each class of similar ones.
+
+    Different texts of one id stay or go together.  Of rows equal in id and text one stays,
+    also where they have no id.
+    """
+    links = similar_texts.link_texts(docs.withColumn("doc_id", _number()))
+    kept = _without(docs, links.where("doc_id <> class_id").select("doc_id"))
+    repeated = docs.groupBy(_number().alias("_number"), F.xxhash64("text")).count().where("count > 1").select("_number")
+    if repeated.isEmpty():
+        return kept
+    once = kept.withColumn("_number", _number()).join(repeated.distinct(), "_number", "left_semi").dropDuplicates(["_number", "text"])
+    return _without(kept, repeated).unionByName(once.select(docs.columns))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(docs.withColumn("doc_id", _number()), read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, leaks.select("doc_id"))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

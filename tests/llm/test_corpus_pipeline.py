@@ -23,3 +23,17 @@ def test_stages_take_effect(spark, mid_folder):
     assert report_personal_data(docs).where("n_email + n_ip + n_card + n_phone > 0").count() == 0
     packed = corpus_pipeline.run(spark, mid_folder)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, small_folder):
+    import corpus_pipeline
+
+    item = read_table(spark, small_folder, "benchmark").where("text is not null").first()["text"]
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "x"]), "words of its own that no other row has"
+    rows = [(1, text), (1, text), (None, near), (None, text), (None, other), (None, other), (3, item), (None, f"{item} {other}"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    once = corpus_pipeline.keep_one_of_similar(spark, docs, small_folder)
+    assert sorted(map(str, map(tuple, once.collect()))) == sorted(map(str, [(1, text), (None, other), (3, item), (None, f"{item} {other}"), (4, None)]))
+    clean = corpus_pipeline.drop_leaked(spark, once, small_folder)
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [(1, text), (None, other), (4, None)]))

@@ -217,3 +217,12 @@ def test_splits_follow_single_steps_not_only_their_mean(spark):
     for row in forest.predict(model, matrix, [FEATURES[0], "date"]).collect():
         assert row["predictions"][0] == pytest.approx(10 * row[FEATURES[0]], abs=0.5)
     assert forest.top_driver(model, spark).first()["top_driver"] == FEATURES[0]
+
+
+def test_many_series_can_split_at_every_value(spark):
+    """Two series with 600 values that all need a leaf of their own."""
+    order = random.Random(11).sample(range(600), 600)
+    rows = [(dt.date(2020, 1, 1) + dt.timedelta(days=i // 2), "AB"[i % 2], float(v), *[0.0] * 4, 1, 1, [float(v % 2), float(v)]) for i, v in enumerate(order)]
+    matrix = spark.createDataFrame(rows, ["date", "country", *FEATURES, "targets"])
+    model = forest.fit_forest(matrix, trees=5, outputs=2)
+    assert all(row["count"] > 300 for row in model.leaves.groupBy("tree").count().collect())

@@ -226,3 +226,10 @@ def test_many_series_can_split_at_every_value(spark):
     matrix = spark.createDataFrame(rows, ["date", "country", *FEATURES, "targets"])
     model = forest.fit_forest(matrix, trees=5, outputs=2)
     assert all(row["count"] > 300 for row in model.leaves.groupBy("tree").count().collect())
+
+
+def test_a_forest_keeps_each_target_vector_once(spark):
+    matrix = features.training_matrix(_daily(spark)).cache()
+    model, _ = _fit_predict(spark, matrix)
+    assert model.targets.count() == matrix.count()
+    assert "array<double>" not in dict(model.leaves.dtypes).values()

@@ -233,3 +233,13 @@ def test_a_forest_keeps_each_target_vector_once(spark):
     model, _ = _fit_predict(spark, matrix)
     assert model.targets.count() == matrix.count()
     assert "array<double>" not in dict(model.leaves.dtypes).values()
+
+
+def test_jobs_of_a_fit_do_not_follow_the_depth_of_its_trees(spark):
+    rng = random.Random(12)
+    rows = [(dt.date(2020, 1, 1) + dt.timedelta(days=i), *[rng.random() for _ in FEATURES], [rng.random()] * 90) for i in range(400)]
+    matrix = spark.createDataFrame(rows, ["date", *FEATURES, "targets"])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(None), default=-1)
+    forest.fit_forest(matrix, trees=10)
+    assert max(jobs(None)) - before <= 12

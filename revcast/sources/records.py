@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revcast.io import once
 from revcast.functions.json_text import json_object, number, whole_number
 from revcast.operators.canonical import CANONICAL_COLUMNS, date_status, sale_date
 
@@ -35,13 +36,13 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical typed columns of each landing record, and why it is rejected (null: it is not).
 
     Each (source_path, record_no) is taken once; rows equal in those columns are
-    whole-row copies, so ``distinct`` removes them with a hash aggregate.  ``reason`` is
+    whole-row copies and are removed.  ``reason`` is
     ``not_object`` or ``impossible_date``.  ``keep`` names further columns of the records to pass on.
     """
-    once = records.select("source_path", "record_no", *keep, "payload").distinct()
+    single = once(records.select("source_path", "record_no", *keep, "payload"), "source_path", "record_no")
     text = F.trim(F.col("payload"))
     keys = [f"k{i}" for i in range(len(PAYLOAD_KEYS))]
-    parsed = once.select(
+    parsed = single.select(
         "source_path",
         "record_no",
         *keep,

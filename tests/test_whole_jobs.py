@@ -183,3 +183,13 @@ def test_streamed_reports_do_not_depend_on_how_lines_arrive(spark, folder, tmp_p
     assert daily == {(day, 150.0, 2, 2, 2, 2) for day in DAYS}
     by_country = {tuple(row) for row in streams.read_country_daily_revenue(spark, out).collect()}
     assert by_country == {(c, day, v, 1, 1, 1) for day in DAYS for c, v in (("A", 100.0), ("B", 50.0))}
+
+
+def test_lines_are_dealt_out_before_copies_are_removed(spark, small_folder):
+    """No aggregate may gather all rows of an input split, which are hardly ever copies."""
+    from revcast.io import read_table
+    from revcast.operators import canonical
+
+    lines = canonical.report_lines(read_table(spark, small_folder, "invoice_lines"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]

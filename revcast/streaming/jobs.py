@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revcast.functions import scenarios as sc
-from revcast.io import cut_lineage
+from revcast.io import cut_lineage, once
 from revcast.operators import canonical, forest
 from revcast.plans import scoring
 from revcast.sources import landing, records
@@ -108,13 +108,11 @@ def start_daily_revenue(lines_stream: DataFrame, out_dir: str, checkpoint_dir: s
         spark = batch.sparkSession
         lines = batch.where(landing.is_data_file(F.col("source_path")))
         came = _earlier(spark, f"{out_dir}/files", batch_id, ["source_path", "first_row", "last_row"])
-        fresh = lines.distinct()
+        fresh = canonical.report_lines(batch)
         if came is not None:
             again = (fresh["source_path"] == came["source_path"]) & fresh["row_in_file"].between(came["first_row"], came["last_row"])
             fresh = fresh.join(came, again, "left_anti")
-        dated = canonical.with_sale_date(canonical.unify_aliases(fresh))
-        dated = dated.where((F.col("date_status") != "impossible") & F.col("date").isNotNull())
-        groups = dated.groupBy("date", "country").agg(
+        groups = fresh.where(F.col("date").isNotNull()).groupBy("date", "country").agg(
             F.sum("price").alias("value"),
             F.count("price").alias("priced"),
             F.count("invoice").alias("invoiced"),
@@ -131,7 +129,7 @@ def start_daily_revenue(lines_stream: DataFrame, out_dir: str, checkpoint_dir: s
 
 def _row_runs(lines: DataFrame) -> DataFrame:
     """Runs of consecutive rows of each file: source_path, first_row, last_row."""
-    rows = lines.select("source_path", "row_in_file").distinct()
+    rows = once(lines.select("source_path", "row_in_file"), "source_path", "row_in_file")
     place = F.row_number().over(Window.partitionBy("source_path").orderBy("row_in_file"))
     runs = rows.withColumn("run", F.col("row_in_file") - place).groupBy("source_path", "run")
     return runs.agg(F.min("row_in_file").alias("first_row"), F.max("row_in_file").alias("last_row")).drop("run")

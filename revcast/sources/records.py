@@ -39,7 +39,7 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     whole-row copies and are removed.  ``reason`` is
     ``not_object`` or ``impossible_date``.  ``keep`` names further columns of the records to pass on.
     """
-    single = once(records.select("source_path", "record_no", *keep, "payload"), "source_path", "record_no")
+    single = once(records.select("source_path", "record_no", *keep, "payload"), "source_path", "record_no", table=records)
     text = F.trim(F.col("payload"))
     keys = [f"k{i}" for i in range(len(PAYLOAD_KEYS))]
     parsed = single.select(

@@ -129,7 +129,7 @@ def start_daily_revenue(lines_stream: DataFrame, out_dir: str, checkpoint_dir: s
 
 def _row_runs(lines: DataFrame) -> DataFrame:
     """Runs of consecutive rows of each file: source_path, first_row, last_row."""
-    rows = once(lines.select("source_path", "row_in_file"), "source_path", "row_in_file")
+    rows = once(lines.select("source_path", "row_in_file"), "source_path", "row_in_file", table=lines)
     place = F.row_number().over(Window.partitionBy("source_path").orderBy("row_in_file"))
     runs = rows.withColumn("run", F.col("row_in_file") - place).groupBy("source_path", "run")
     return runs.agg(F.min("row_in_file").alias("first_row"), F.max("row_in_file").alias("last_row")).drop("run")

@@ -193,3 +193,12 @@ def test_lines_are_dealt_out_before_copies_are_removed(spark, small_folder):
     lines = canonical.report_lines(read_table(spark, small_folder, "invoice_lines"))
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_a_task_looks_for_copies_among_a_bounded_number_of_rows(spark):
+    from revcast.io import ROWS_TOGETHER, once
+
+    rows = spark.range(12 * ROWS_TOGETHER)
+    sizes = once(rows.union(rows.limit(1000)), "id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == 12 * ROWS_TOGETHER
+    assert max(row["count"] for row in sizes) < 1.2 * ROWS_TOGETHER

@@ -243,3 +243,10 @@ def test_jobs_of_a_fit_do_not_follow_the_depth_of_its_trees(spark):
     before = max(jobs(None), default=-1)
     forest.fit_forest(matrix, trees=10)
     assert max(jobs(None)) - before <= 12
+
+
+def test_trees_of_few_rows_grow_side_by_side(spark):
+    """Samples of few rows must not all be gathered in one task."""
+    rows = spark.range(40).select(*[(F.col("id") * (i + 1) % 7).cast("double").alias(c) for i, c in enumerate(FEATURES)], F.array(F.col("id").cast("double")).alias("targets"))
+    grown = forest.fit_forest(rows, trees=8, outputs=1).trees
+    assert grown.count() == 8 and grown.select(F.spark_partition_id()).distinct().count() > 1

@@ -202,3 +202,11 @@ def test_a_task_looks_for_copies_among_a_bounded_number_of_rows(spark):
     sizes = once(rows.union(rows.limit(1000)), "id").groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in sizes) == 12 * ROWS_TOGETHER
     assert max(row["count"] for row in sizes) < 1.2 * ROWS_TOGETHER
+
+
+def test_a_forest_is_fit_and_scored_from_one_pass_over_the_lines(spark, folder, monkeypatch, tmp_path):
+    passes, matrix = [], training._matrix
+    monkeypatch.setattr(training, "_matrix", lambda *args, **kwargs: passes.append(args) or matrix(*args, **kwargs))
+    monkeypatch.setattr(training, "model_store", lambda *args: f"{tmp_path}/store")  # holds no model yet
+    assert training.forest_predict(spark, folder).count() == 50
+    assert len(passes) == 1

@@ -34,6 +34,8 @@ PASSAGE_WORDS = 64
 LATENT_DIMS = 64
 #: Item passages compared at once.
 BLOCK_PASSAGES = 256
+#: Word codes of texts that a task handles at once; each takes ``LATENT_DIMS`` numbers, several times over.
+SLICE_WORDS = 100_000
 #: Words in more than this share of the texts are left out of the vectors (not out of the later checks).
 STOP_SHARE, STOP_TEXTS = 0.05, 20
 #: Either makes a window a candidate: its cosine with an item, or its share of an item's weight.
@@ -129,7 +131,7 @@ def _passages(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarra
     offsets, values = column.offsets.to_numpy().astype(np.int64), column.values.to_numpy(zero_copy_only=False)
     row = 0
     while row < len(column):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + 400_000, side="right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_WORDS, side="right")) - 1)
         starts = offsets[row : stop + 1] - offsets[row]
         lengths = np.diff(starts)
         first = np.concatenate(([0], np.cumsum(-(-lengths // PASSAGE_WORDS))))
@@ -338,8 +340,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = MIN_CO
     leaks and null or empty items are found nowhere; without items the result is empty.
     Items of over 64 words are searched by passages; one passage found is a leak.
     """
-    spark = docs.sparkSession
-    leaks = spark.createDataFrame([], _LEAKS)
+    spark, leaks = docs.sparkSession, []
     for portion in benchmark_portions(benchmark):
         items, codes = load_items(portion)
         if not items:
@@ -350,5 +351,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = MIN_CO
         weights = word_weights(coded, items, len(codes))
         queries = [(number, words) for number, item in enumerate(items) for words in item_passages(item.words) if weights[words].any()]
         if queries:
-            leaks = leaks.unionByName(_search(coded, items, queries, weights, min_cosine))
-    return leaks
+            leaks.append(_search(coded, items, queries, weights, min_cosine))
+    return functools.reduce(DataFrame.unionByName, leaks) if leaks else spark.createDataFrame([], _LEAKS)

@@ -11,8 +11,8 @@ import xxhash
 
 #: Text handled at once by one task, in bytes.  A longer single text is handled alone.
 CHUNK_BYTES = 1_000_000
-#: Words whose hash a Python process remembers; further words are hashed each time.
-REMEMBERED_WORDS = 200_000
+#: Words whose hash a Python process remembers, as long as it lives; further words are hashed each time.
+REMEMBERED_WORDS = 50_000
 
 
 class _WordHashes(dict):

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from revcast.io import read_table
@@ -336,3 +337,9 @@ def test_quality_with_more_copied_texts_than_are_broadcast(spark, mid_folder, mo
     expected = {tuple(row) for row in quality.judge_quality(docs, labels).collect()}
     monkeypatch.setattr(quality, "BROADCAST_DIGESTS", 0)
     assert {tuple(row) for row in quality.judge_quality(docs, labels).collect()} == expected
+
+
+def test_leak_search_handles_long_columns_in_small_slices():
+    words = pa.array([[1] * 30_000] * 10, pa.list_(pa.int32()))
+    slices = [(row, len(codes), len(starts) - 1) for row, codes, starts, _ in decontamination._passages(words)]
+    assert slices == [(0, 90_000, 3), (3, 90_000, 3), (6, 90_000, 3), (9, 30_000, 1)]

@@ -250,3 +250,14 @@ def test_trees_of_few_rows_grow_side_by_side(spark):
     rows = spark.range(40).select(*[(F.col("id") * (i + 1) % 7).cast("double").alias(c) for i, c in enumerate(FEATURES)], F.array(F.col("id").cast("double")).alias("targets"))
     grown = forest.fit_forest(rows, trees=8, outputs=1).trees
     assert grown.count() == 8 and grown.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rows_are_dealt_to_sets_of_trees_not_to_each_tree(spark, monkeypatch):
+    rows = spark.range(40).select(*[(F.col("id") * (i + 1) % 7).cast("double").alias(c) for i, c in enumerate(FEATURES)], F.array(F.col("id").cast("double")).alias("targets"))
+    grouped, dealt = type(rows.groupBy()), []
+    apply = grouped.applyInArrow
+    monkeypatch.setattr(grouped, "applyInArrow", lambda self, *args: dealt.append(self._df.count()) or apply(self, *args))
+    sets = 4 * spark.sparkContext.defaultParallelism
+    model = forest.fit_forest(rows, trees=4 * sets, outputs=1)
+    assert dealt == [40 * sets]
+    assert model.trees.select("tree").distinct().count() == 4 * sets
